@@ -9,7 +9,7 @@ results, six ratings).
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import enrich, genres, profile, profiles, quality, rankings
+from reelstats.operators import approx, changes, enrich, genres, profile, profiles, quality, rankings
 from reelstats.sources import tables
 
 
@@ -202,3 +202,35 @@ def movie_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_year_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.release_year_avg_rating(*_mr(spark, data_dir))
+
+
+def merge_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.merge_rating_feed(tables.scan_ratings(spark, data_dir), tables.scan_rating_feed(spark, data_dir))
+
+
+def ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.ratings_as_of(tables.scan_ratings(spark, data_dir), tables.scan_rating_feed(spark, data_dir))
+
+
+def upsert_movie_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.upsert_movie_updates(tables.scan_movies(spark, data_dir), tables.scan_movie_updates(spark, data_dir))
+
+
+def movie_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.movie_catalog_history(tables.scan_movies(spark, data_dir), tables.scan_movie_updates(spark, data_dir))
+
+
+def approx_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_user_count(tables.scan_ratings(spark, data_dir))
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_raters_per_movie(tables.scan_ratings(spark, data_dir))
+
+
+def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_median_rating_per_movie(tables.scan_ratings(spark, data_dir))
+
+
+def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_most_rated_movies(tables.scan_ratings(spark, data_dir))
