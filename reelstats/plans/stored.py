@@ -1,6 +1,6 @@
 """Jobs that write tables under the shared folder and return what they wrote.
 
-Targets live under ``<spark.checkpoint.dir>/reelstats/<job>``; a rerun with
+Targets live under ``<spark.checkpoint.dir>/reelstats/<job>/<input key>``; a rerun with
 the same inputs replaces them with the same rows. Returning the table read
 back also cuts the lineage of later steps at the written table.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import changes, layout, quality, report
 from reelstats.sources import dump, tables
-from reelstats.workspace import job_dir
+from reelstats.workspace import job_dir, source_key
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -21,7 +21,8 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 def persist_liked_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings with ``liked`` stored as a new table."""
-    return layout.persist_liked(tables.scan_ratings(spark, data_dir), job_dir(spark, "liked_ratings"))
+    target = job_dir(spark, "liked_ratings", source_key(data_dir))
+    return layout.persist_liked(tables.scan_ratings(spark, data_dir), target)
 
 
 def _table_bytes(data_dir: str, name: str) -> int:
@@ -31,19 +32,19 @@ def _table_bytes(data_dir: str, name: str) -> int:
     return os.path.getsize(path) if os.path.exists(path) else 0
 
 
-def clustered_ratings_path(spark: SparkSession) -> str:
-    return job_dir(spark, "ratings_by_user")
+def clustered_ratings_path(spark: SparkSession, data_dir: str) -> str:
+    return job_dir(spark, "ratings_by_user", source_key(data_dir))
 
 
 def cluster_ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings rewritten range-clustered by user into files of about 128 MB (at least 8)."""
     files = max(8, layout.files_for(_table_bytes(data_dir, "ratings")))
-    return layout.cluster_by_user(tables.scan_ratings(spark, data_dir), clustered_ratings_path(spark), files)
+    return layout.cluster_by_user(tables.scan_ratings(spark, data_dir), clustered_ratings_path(spark, data_dir), files)
 
 
 def user_ratings_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """User 255's ratings read from the user-clustered copy (written first if missing)."""
-    path = clustered_ratings_path(spark)
+    path = clustered_ratings_path(spark, data_dir)
     cluster_ratings_by_user(spark, data_dir)
     return layout.user_ratings_clustered(spark, path, 255)
 
@@ -51,12 +52,13 @@ def user_ratings_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full report table, written as Parquet and read back."""
     movies, ratings = tables.scan_movies(spark, data_dir), tables.scan_ratings(spark, data_dir)
-    return report.write_report(report.report_table(movies, ratings), job_dir(spark, "report"))
+    target = job_dir(spark, "report", source_key(data_dir))
+    return report.write_report(report.report_table(movies, ratings), target)
 
 
 def ingest_rating_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows parsed from the raw exports; bad rows go to a quarantine table."""
-    base = job_dir(spark, "rating_dump")
+    base = job_dir(spark, "rating_dump", source_key(data_dir))
     return dump.ingest_rating_dump(
         tables.scan_rating_dump(spark, data_dir), os.path.join(base, "typed"), os.path.join(base, "quarantine")
     )
@@ -65,7 +67,7 @@ def ingest_rating_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings tagged with the first broken rule; clean and quarantined rows stored apart."""
     tagged = quality.validate_ratings(tables.scan_ratings(spark, data_dir), tables.scan_movies(spark, data_dir))
-    base = job_dir(spark, "validated_ratings")
+    base = job_dir(spark, "validated_ratings", source_key(data_dir))
     stored = _write(tagged, os.path.join(base, "tagged"))
     quality.split_by_reason(stored, os.path.join(base, "clean"), os.path.join(base, "quarantine"))
     return stored
@@ -74,7 +76,7 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows tagged with the first broken rule; clean and quarantined rows stored apart."""
     tagged = quality.validate_movies(tables.scan_movies(spark, data_dir))
-    base = job_dir(spark, "validated_movies")
+    base = job_dir(spark, "validated_movies", source_key(data_dir))
     stored = _write(tagged, os.path.join(base, "tagged"))
     quality.split_by_reason(stored, os.path.join(base, "clean"), os.path.join(base, "quarantine"))
     return stored
@@ -83,7 +85,7 @@ def validate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged current-ratings table, stored."""
     merged = changes.merge_rating_feed(tables.scan_ratings(spark, data_dir), tables.scan_rating_feed(spark, data_dir))
-    return _write(merged, job_dir(spark, "current_ratings"))
+    return _write(merged, job_dir(spark, "current_ratings", source_key(data_dir)))
 
 
 def upsert_movie_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def upsert_movie_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     current = changes.upsert_movie_updates(
         tables.scan_movies(spark, data_dir), tables.scan_movie_updates(spark, data_dir)
     )
-    return _write(current, job_dir(spark, "current_movies"))
+    return _write(current, job_dir(spark, "current_movies", source_key(data_dir)))
 
 
 def movie_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +101,4 @@ def movie_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = changes.movie_catalog_history(
         tables.scan_movies(spark, data_dir), tables.scan_movie_updates(spark, data_dir)
     )
-    return _write(history, job_dir(spark, "movie_history"))
+    return _write(history, job_dir(spark, "movie_history", source_key(data_dir)))

@@ -6,6 +6,7 @@ the cluster names in ``spark.checkpoint.dir``. Only when that setting is unset
 register it as the checkpoint directory.
 """
 
+import hashlib
 import os
 import tempfile
 
@@ -33,6 +34,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "reelstats", *parts)
 
 
+def source_key(path: str) -> str:
+    """A short stable name for an input location, so state of different inputs never mixes."""
+    return hashlib.sha1(normalise(path).encode("utf-8")).hexdigest()[:16]
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file://")
 

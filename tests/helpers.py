@@ -1,5 +1,6 @@
 """Comparison helpers for the tests."""
 
+import datetime
 import math
 import os
 
@@ -9,6 +10,8 @@ TABLES = ("movies", "ratings", "rating_feed", "movie_updates", "rating_dump")
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
