@@ -37,53 +37,79 @@ def _clean(c: Column) -> Column:
     return F.trim(c, F.lit(_SPACES))
 
 
-def _time_fields(text: Column) -> list:
-    return [F.regexp_extract(text, _TIME, i).try_cast("int") for i in range(1, 7)]
-
-
-def _real_time_seconds(text: Column) -> Column:
-    """Unix seconds of 'y:M:d:H:m:s' text in UTC, NULL when it names no real time."""
-    y, mo, d, h, mi, s = _time_fields(text)
+def _real_time_seconds(fields: list) -> Column:
+    """Unix seconds of parsed (y, M, d, H, m, s) fields in UTC, NULL when they name no real time."""
+    y, mo, d, h, mi, s = fields
     ok_range = (y >= 1) & mo.between(1, 12) & h.between(0, 23) & mi.between(0, 59) & s.between(0, 59) & (d >= 1)
     safe_y = F.when(y >= 1, y).otherwise(F.lit(1))
     first = F.make_date(safe_y, F.when(mo.between(1, 12), mo).otherwise(F.lit(1)), F.lit(1))
     ok_day = d <= F.dayofmonth(F.last_day(first))
     days = F.unix_date(first) + (d - 1)
     secs = days.cast("long") * 86400 + h * 3600 + mi * 60 + s
-    return F.when(text.rlike(_TIME) & ok_range & ok_day, secs)
+    return F.when(ok_range & ok_day, secs)
 
 
 def parse_rating_dump(dump: DataFrame) -> DataFrame:
     """One row per distinct (file_name, row_num) with parsed values and ``reason``.
 
     ``reason`` names the first invalid field in the order user_id, movie_id,
-    rating, rated_at, and is NULL when the row is valid.
+    rating, rated_at, and is NULL when the row is valid. The parse runs in
+    stages (trim, split the time into fields, validate) so that each regular
+    expression is evaluated once per row.
     """
-    u, m, r, a = (_clean(F.col(c)) for c in ("user_id", "movie_id", "rating", "rated_at"))
-    rating_ok = r.rlike(_DIGITS) & (
-        (F.length(F.regexp_replace(r, "^0+", "")) <= 2)
-        & (F.coalesce(F.regexp_replace(r, "^0+", "").try_cast("int"), F.lit(0)) <= 10)
-    )
-    ts = _real_time_seconds(a)
-    reason = (
-        F.when(~F.coalesce(u.rlike(_ID), F.lit(False)), "user_id")
-        .when(~F.coalesce(m.rlike(_ID), F.lit(False)), "movie_id")
-        .when(~F.coalesce(rating_ok, F.lit(False)), "rating")
-        .when(ts.isNull(), "rated_at")
-    )
-    rows = dump.dropDuplicates(["file_name", "row_num"])
-    return rows.select(
+    # Rows that share (file_name, row_num) are exact copies of one exported
+    # row, so a distinct over all columns keeps one of each with a hash
+    # aggregate (a keyed first() would force a sort-based aggregate).
+    rows = dump.select("file_name", "row_num", "user_id", "movie_id", "rating", "rated_at").distinct()
+    trimmed = rows.select(
         "file_name",
         "row_num",
         F.col("user_id").alias("raw_user_id"),
         F.col("movie_id").alias("raw_movie_id"),
         F.col("rating").alias("raw_rating"),
         F.col("rated_at").alias("raw_rated_at"),
-        reason.alias("reason"),
-        F.when(reason.isNull(), u.cast("long")).alias("user_id"),
-        F.when(reason.isNull(), m.cast("long")).alias("movie_id"),
-        F.when(reason.isNull(), r.cast("int")).alias("rating"),
-        F.when(reason.isNull(), ts).alias("rating_timestamp"),
+        _clean(F.col("user_id")).alias("_u"),
+        _clean(F.col("movie_id")).alias("_m"),
+        _clean(F.col("rating")).alias("_r"),
+        F.regexp_extract_all(_clean(F.col("rated_at")), F.lit(_TIME), F.lit(0)).alias("_a"),
+        _clean(F.col("rated_at")).rlike(_TIME).alias("_a_ok"),
+    )
+    parts = F.split(F.element_at(F.col("_a"), 1), ":")
+    fielded = trimmed.select(
+        "*",
+        *[F.when(F.col("_a_ok"), F.element_at(parts, i + 1)).try_cast("int").alias(f"_t{i}") for i in range(6)],
+    )
+    stripped = F.regexp_replace(F.col("_r"), "^0+", "")
+    checked = fielded.select(
+        "*",
+        F.coalesce(F.col("_u").rlike(_ID), F.lit(False)).alias("_u_ok"),
+        F.coalesce(F.col("_m").rlike(_ID), F.lit(False)).alias("_m_ok"),
+        F.coalesce(
+            F.col("_r").rlike(_DIGITS) & (F.length(stripped) <= 2) & (F.coalesce(stripped.try_cast("int"), F.lit(0)) <= 10),
+            F.lit(False),
+        ).alias("_r_ok"),
+        _real_time_seconds([F.col(f"_t{i}") for i in range(6)]).alias("_ts"),
+    )
+    reason = (
+        F.when(~F.col("_u_ok"), "user_id")
+        .when(~F.col("_m_ok"), "movie_id")
+        .when(~F.col("_r_ok"), "rating")
+        .when(F.col("_ts").isNull(), "rated_at")
+    )
+    tagged = checked.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
+    return tagged.select(
+        "file_name",
+        "row_num",
+        "raw_user_id",
+        "raw_movie_id",
+        "raw_rating",
+        "raw_rated_at",
+        "reason",
+        F.when(valid, F.col("_u").cast("long")).alias("user_id"),
+        F.when(valid, F.col("_m").cast("long")).alias("movie_id"),
+        F.when(valid, F.col("_r").cast("int")).alias("rating"),
+        F.when(valid, F.col("_ts")).alias("rating_timestamp"),
     )
 
 
