@@ -5,6 +5,8 @@ the input's location is refused before anything is written, because
 overwriting a Parquet folder while reading it empties it.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,19 @@ def refuse_overlap(target: str, sources: list) -> None:
 
 
 def input_locations(df: DataFrame) -> list:
-    """Files or folders a DataFrame reads from, as reported by its scans."""
-    return list(df.inputFiles())
+    """Files and table folders a DataFrame reads from.
+
+    A file written as a part of a folder table stands for its whole folder
+    (and any partition folders above it up to the table root are covered by
+    the prefix check), so a target inside that folder is refused too.
+    """
+    out = set()
+    for f in df.inputFiles():
+        out.add(f)
+        name = os.path.basename(f)
+        if name.startswith("part-"):
+            out.add(os.path.dirname(f))
+    return sorted(out)
 
 
 def persist_liked(ratings: DataFrame, target: str) -> DataFrame:
