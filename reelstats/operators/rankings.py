@@ -95,6 +95,16 @@ def rated_movie_sums(ratings: DataFrame, keys: tuple = ()) -> DataFrame:
     )
 
 
+def catalog_copies(movies: DataFrame) -> DataFrame:
+    """(movie_id, copies): catalogue rows per non-NULL id (a hash aggregate)."""
+    return movies.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def catalog_titles(movies: DataFrame) -> DataFrame:
+    """(movie_id, title): the smallest non-NULL title of every id, NULL if none."""
+    return movies.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.min("title").alias("title"))
+
+
 def catalog_entries(movies: DataFrame) -> DataFrame:
     """(movie_id, copies, title): catalogue rows per id and the smallest non-NULL title."""
     return (
@@ -104,23 +114,40 @@ def catalog_entries(movies: DataFrame) -> DataFrame:
     )
 
 
-def movie_pair_sums(movies: DataFrame, ratings: DataFrame, keys: tuple = ()) -> DataFrame:
-    """(keys..., movie_id, title, s, n) over pairs of a present rating and a catalogue row."""
+def movie_pair_sums(movies: DataFrame, ratings: DataFrame, keys: tuple = (), with_title: bool = True) -> DataFrame:
+    """(keys..., movie_id, [title,] s, n) over pairs of a present rating and a catalogue row.
+
+    Without titles the catalogue side is a hash aggregate of row counts; the
+    smallest title needs a sort-based aggregate, so rankings add titles only
+    to the rows they keep (``with_titles``).
+    """
     sums = rated_movie_sums(ratings, keys)
-    return sums.join(catalog_entries(movies), "movie_id").select(
+    catalogue = catalog_entries(movies) if with_title else catalog_copies(movies)
+    return sums.join(catalogue, "movie_id").select(
         *keys,
         "movie_id",
-        "title",
+        *(["title"] if with_title else []),
         (F.col("s") * F.col("copies")).alias("s"),
         (F.col("n") * F.col("copies")).alias("n"),
     )
 
 
+def with_titles(kept: DataFrame, movies: DataFrame, columns: list) -> DataFrame:
+    """Add ``title`` to a small set of ranked rows, reading titles only for their ids."""
+    ids = kept.select("movie_id").distinct()
+    titles = catalog_titles(movies.join(ids, "movie_id", "left_semi"))
+    return kept.join(titles, "movie_id", "left").select(*columns)
+
+
+_FIGURE_COLUMNS = ["movie_id", "title", "avg_rating", "n_ratings"]
+
+
 def _figures(pair_sums: DataFrame, keys: tuple, min_ratings: int) -> DataFrame:
+    title = ["title"] if "title" in pair_sums.columns else []
     return pair_sums.where(F.col("n") >= min_ratings).select(
         *keys,
         "movie_id",
-        "title",
+        *title,
         ratio_half_up(F.col("s"), F.col("n")).alias("avg_rating"),
         F.col("n").alias("n_ratings"),
     )
@@ -131,6 +158,10 @@ def movie_avg_rating(movies: DataFrame, ratings: DataFrame, min_ratings: int = 6
     return _figures(movie_pair_sums(movies, ratings), (), min_ratings)
 
 
+def _untitled_figures(movies: DataFrame, ratings: DataFrame, min_ratings: int, keys: tuple = ()) -> DataFrame:
+    return _figures(movie_pair_sums(movies, ratings, keys, with_title=False), keys, min_ratings)
+
+
 def _best():
     return [F.col("avg_rating").desc(), F.col("movie_id").asc()]
 
@@ -141,7 +172,8 @@ def _most():
 
 def top_movies(movies: DataFrame, ratings: DataFrame, k: int = 10, min_ratings: int = 6) -> DataFrame:
     """The ``k`` movies with the best rounded mean, ties by ascending id."""
-    return top_k(movie_avg_rating(movies, ratings, min_ratings), _best(), k)
+    best = top_k(_untitled_figures(movies, ratings, min_ratings), _best(), k)
+    return top_k(with_titles(best, movies, _FIGURE_COLUMNS), _best(), k)
 
 
 def ratings_between(ratings: DataFrame, start: int, end: int) -> DataFrame:
@@ -167,26 +199,28 @@ def most_rated_in_period(
     end: int = PERIOD_2020_UTC[1],
 ) -> DataFrame:
     """The movie with the most rating pairs in [start, end], ties by ascending id."""
-    figures = movie_avg_rating(movies, ratings_between(ratings, start, end), min_ratings=1)
-    return top_k(figures, _most(), 1)
+    figures = _untitled_figures(movies, ratings_between(ratings, start, end), 1)
+    return with_titles(top_k(figures, _most(), 1), movies, _FIGURE_COLUMNS)
 
 
 def _yearly_figures(movies: DataFrame, ratings: DataFrame, min_ratings: int) -> DataFrame:
     ts = F.col("rating_timestamp")
     dated = ratings.where(valid_unix_seconds(ts)).withColumn("year", utc_year(ts))
-    return _figures(movie_pair_sums(movies, dated, ("year",)), ("year",), min_ratings)
+    return _untitled_figures(movies, dated, min_ratings, ("year",))
 
 
 def best_movie_per_year(movies: DataFrame, ratings: DataFrame, min_ratings: int = 6) -> DataFrame:
     """Per UTC year, the movie with the best rounded mean among that year's ratings."""
     figures = _yearly_figures(movies, ratings, min_ratings)
-    return top_k_per_group(figures, ["year"], _best(), 1, salt_key="movie_id").drop("rank")
+    best = top_k_per_group(figures, ["year"], _best(), 1, salt_key="movie_id").drop("rank")
+    return with_titles(best, movies, ["year"] + _FIGURE_COLUMNS)
 
 
 def most_rated_per_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per UTC year, the movie with the most rating pairs in that year."""
     figures = _yearly_figures(movies, ratings, 1)
-    return top_k_per_group(figures, ["year"], _most(), 1, salt_key="movie_id").drop("rank")
+    best = top_k_per_group(figures, ["year"], _most(), 1, salt_key="movie_id").drop("rank")
+    return with_titles(best, movies, ["year"] + _FIGURE_COLUMNS)
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
@@ -202,21 +236,23 @@ def top_movies_per_genre(
     movies: DataFrame, ratings: DataFrame, k: int = 10, min_ratings: int = 6
 ) -> DataFrame:
     """Per genre token, its ``k`` movies with the best rounded mean (ranked 0..k-1)."""
-    figures = movie_avg_rating(movies, ratings, min_ratings)
+    figures = _untitled_figures(movies, ratings, min_ratings)
     tagged = figures.join(movie_genres(movies), "movie_id")
     ranked = top_k_per_group(tagged, ["genre"], _best(), k, salt_key="movie_id")
-    return ranked.select("genre", "rank", "movie_id", "title", "avg_rating", "n_ratings")
+    return with_titles(ranked, movies, ["genre", "rank"] + _FIGURE_COLUMNS)
 
 
 def top_movies_damped_mean(movies: DataFrame, ratings: DataFrame, k: int = 10, m: int = 6) -> DataFrame:
     """Movies ranked by (sum + m*C) / (n + m), C being the mean over all pairs."""
-    pair_sums = movie_pair_sums(movies, ratings)
+    pair_sums = movie_pair_sums(movies, ratings, with_title=False)
     overall = pair_sums.agg((F.sum("s") / F.sum("n")).alias("c")).scalar()
     scored = pair_sums.select(
         "movie_id",
-        "title",
         ((F.col("s") + F.lit(m) * overall) / (F.col("n") + F.lit(m))).alias("score"),
         ratio_half_up(F.col("s"), F.col("n")).alias("avg_rating"),
         F.col("n").alias("n_ratings"),
     )
-    return top_k(scored, [F.col("score").desc(), F.col("movie_id").asc()], k)
+    order = [F.col("score").desc(), F.col("movie_id").asc()]
+    best = top_k(scored, order, k)
+    columns = ["movie_id", "title", "score", "avg_rating", "n_ratings"]
+    return top_k(with_titles(best, movies, columns), order, k)
