@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.topk import top_k
 
-# Relative standard deviation of the distinct-count sketches: 2% keeps the
-# estimate well inside a 5% error and costs 4 KB per sketch.
+# Relative standard deviation of the distinct-count sketches. 2% keeps a
+# single large count well inside a 5% error (4 KB per sketch); per-movie
+# counts also need to be within 1 below 20 raters, which takes the 1%
+# sketch (16 K registers, so small sets rarely collide).
 DISTINCT_RSD = 0.02
+PER_GROUP_RSD = 0.01
 
 
 def approx_user_count(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -23,7 +26,7 @@ def approx_user_count(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFram
     return ratings.agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("n_users_est"))
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = PER_GROUP_RSD) -> DataFrame:
     """Per non-NULL movie id, estimated distinct users among its rows."""
     return (
         ratings.where(F.col("movie_id").isNotNull())

@@ -234,3 +234,7 @@ def approx_median_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_most_rated_movies(tables.scan_ratings(spark, data_dir))
+
+
+def rating_frequency_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.rating_frequency_wide(tables.scan_ratings(spark, data_dir))

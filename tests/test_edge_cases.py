@@ -218,3 +218,13 @@ def test_validation_reasons(spark, tables):
     assert reasons == {None: 26, "null_rating": 1, "null_timestamp": 3, "null_user": 1, "unknown_movie": 1}
     mr = {x["reason"]: x["count"] for x in quality.validate_movies(m).groupBy("reason").count().collect()}
     assert mr == {None: 7, "null_id": 1, "repeat": 1, "null_genre": 1}
+
+
+def test_wide_frequency_matches_long(spark, tables):
+    _, r = tables
+    wide = profile.rating_frequency_wide(r).collect()
+    assert len(wide) == 1
+    long_rows = profile.rating_frequency(r).collect()
+    assert {f"prop_{x['rating']}": x["pct"] for x in long_rows} == wide[0].asDict()
+    negative = profile.rating_frequency_wide(ratings_of(spark, [-1, 1, 1]))
+    assert negative.columns == ["prop_-1", "prop_0", "prop_1"]
