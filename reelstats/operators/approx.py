@@ -20,6 +20,15 @@ from reelstats.operators.topk import top_k
 DISTINCT_RSD = 0.02
 PER_GROUP_RSD = 0.01
 
+APPROX_MEDIAN_RATING_PER_MOVIE_SQL = """WITH x AS (
+  SELECT movie_id, rating, row_number() OVER (PARTITION BY movie_id ORDER BY rating) AS pos,
+         count(*) OVER (PARTITION BY movie_id) AS n
+  FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL)
+SELECT movie_id, rating::INT AS median_rating, n::BIGINT AS n_ratings FROM x WHERE n >= 6 AND pos = ceil(n / 2.0)"""
+
+APPROX_MOST_RATED_MOVIES_SQL = """SELECT movie_id, count(*)::BIGINT AS n_est FROM ratings
+WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id ORDER BY n_est DESC, movie_id LIMIT 20"""
+
 
 def approx_user_count(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct non-NULL user ids."""

@@ -68,6 +68,15 @@ SELECT user_id, genre, count(*)::BIGINT AS n_ratings, avg(rating)::DOUBLE AS avg
        avg(CASE WHEN rating BETWEEN 0 AND 6 THEN 0 WHEN rating BETWEEN 7 AND 10 THEN 1 END)::DOUBLE AS liked_share
 FROM o GROUP BY 1, 2"""
 
+APPROX_GENRE_QUARTILES_SQL = f"""WITH x AS (
+  SELECT genre, rating, row_number() OVER (PARTITION BY genre ORDER BY rating) AS pos,
+         count(*) OVER (PARTITION BY genre) AS n
+  FROM ({EXPLODE_GENRES_SQL}))
+SELECT genre, max(CASE WHEN pos = ceil(0.25 * n) THEN rating END)::INT AS q1,
+  max(CASE WHEN pos = ceil(0.5 * n) THEN rating END)::INT AS q2,
+  max(CASE WHEN pos = ceil(0.75 * n) THEN rating END)::INT AS q3, max(n)::BIGINT AS n_ratings
+FROM x GROUP BY genre"""
+
 
 def _rated(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").isNotNull() & F.col("movie_id").isNotNull())

@@ -85,6 +85,11 @@ ranked AS (SELECT t.genre, f.*, row_number() OVER (PARTITION BY t.genre ORDER BY
            FROM figures f JOIN tokens t ON t.movie_id = f.movie_id WHERE f.n_ratings >= 6)
 SELECT genre, rank::INT AS rank, movie_id, title, avg_rating, n_ratings FROM ranked WHERE rank < 10"""
 
+TOP_MOVIES_CURRENT_RATINGS_SQL = """WITH cur AS (
+  SELECT user_id, movie_id, arg_max(rating, (rating_timestamp, rating)) AS rating FROM ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND rating_timestamp IS NOT NULL
+  GROUP BY user_id, movie_id),""" + TOP_MOVIES_SQL[len("WITH"):].replace("FROM ratings r JOIN", "FROM cur r JOIN")
+
 
 def rated_movie_sums(ratings: DataFrame, keys: tuple = ()) -> DataFrame:
     """(keys..., movie_id, s, n): sum and count of present ratings per movie."""

@@ -28,6 +28,30 @@ from reelstats.schemas import RATING_COLUMNS
 from reelstats.sources import dump as dump_parser
 
 LATE_AFTER_SECONDS = 86400
+
+STREAM_MOVIE_RUNNING_STATS_SQL = """SELECT movie_id, count(*)::BIGINT AS n_rows, count(rating)::BIGINT AS n_rated,
+  avg(rating)::DOUBLE AS avg_rating FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id"""
+
+STREAM_LATE_EVENT_QUARANTINE_SQL = """SELECT event_id, user_id, movie_id, rating, rating_timestamp, op, received_at,
+  fdiv(epoch_us(received_at) - rating_timestamp * 1000000, 1000000)::BIGINT AS lateness_seconds
+FROM (SELECT DISTINCT ON (event_id) * FROM rating_feed)
+WHERE rating_timestamp IS NULL OR epoch_us(received_at) > (rating_timestamp + 86400) * 1000000"""
+
+_ON_TIME_FEED = """(SELECT * FROM (SELECT DISTINCT ON (event_id) * FROM rating_feed)
+  WHERE rating_timestamp IS NOT NULL AND epoch_us(received_at) <= (rating_timestamp + 86400) * 1000000)"""
+
+STREAM_HOURLY_EVENT_COUNTS_SQL = f"""SELECT make_timestamp((rating_timestamp - ((rating_timestamp % 3600) + 3600) % 3600) * 1000000)
+    AS window_start,
+  count(*) FILTER (WHERE op = 'upsert')::BIGINT AS n_upserts,
+  count(*) FILTER (WHERE op = 'delete')::BIGINT AS n_deletes,
+  count(DISTINCT user_id)::BIGINT AS n_users
+FROM {_ON_TIME_FEED} WHERE op IN ('upsert', 'delete') GROUP BY 1"""
+
+STREAM_DAILY_TOP_MOVIES_SQL = f"""WITH c AS (
+  SELECT make_timestamp(rating_timestamp * 1000000)::DATE AS day, movie_id, count(*) AS n_events
+  FROM {_ON_TIME_FEED} WHERE op = 'upsert' AND rating IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_events DESC, movie_id) - 1 AS rank FROM c)
+SELECT day, rank::INT AS rank, movie_id, n_events::BIGINT AS n_events FROM r WHERE rank < 3"""
 FEED_COLUMNS = [f.name for f in schemas.RATING_FEED.fields]
 
 
