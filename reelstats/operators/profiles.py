@@ -34,19 +34,48 @@ USER_RATINGS_SQL = "SELECT * FROM ratings WHERE user_id = 255"
 BATCH_USER_LOOKUP_SQL = "SELECT * FROM ratings WHERE user_id BETWEEN 1 AND 1000"
 
 
+def _pair_partials(ratings: DataFrame, key: str, other: str) -> DataFrame:
+    """Partial figures per (key, other): the first level of a two-level aggregate.
+
+    Counting distinct ``other`` values per ``key`` becomes counting the rows of
+    this table, which avoids the row expansion Spark uses for a distinct
+    aggregate next to plain ones and lets a hot key shrink map-side.
+    """
+    lk = liked(F.col("rating"))
+    return (
+        ratings.where(F.col(key).isNotNull())
+        .groupBy(key, other)
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count("rating").alias("n_rated"),
+            F.sum("rating").cast("long").alias("s"),
+            F.sum(lk).cast("long").alias("liked_s"),
+            F.count(lk).alias("liked_n"),
+            F.min("rating").alias("lo_rating"),
+            F.max("rating").alias("hi_rating"),
+            F.min("rating_timestamp").alias("lo_ts"),
+            F.max("rating_timestamp").alias("hi_ts"),
+        )
+    )
+
+
+def _mean(s: str, n: str):
+    return F.try_divide(F.sum(s).cast("double"), F.sum(n).cast("double"))
+
+
 def user_activity_profile(ratings: DataFrame) -> DataFrame:
     """Per user: rows, rated rows, distinct movies, mean, liked share, first and last time."""
     return (
-        ratings.where(F.col("user_id").isNotNull())
+        _pair_partials(ratings, "user_id", "movie_id")
         .groupBy("user_id")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count("rating").alias("n_rated"),
-            F.count_distinct("movie_id").alias("n_movies"),
-            F.avg("rating").alias("avg_rating"),
-            F.avg(liked(F.col("rating"))).alias("liked_share"),
-            F.min("rating_timestamp").alias("first_rated_at"),
-            F.max("rating_timestamp").alias("last_rated_at"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_rated").alias("n_rated"),
+            F.count("movie_id").alias("n_movies"),
+            _mean("s", "n_rated").alias("avg_rating"),
+            _mean("liked_s", "liked_n").alias("liked_share"),
+            F.min("lo_ts").alias("first_rated_at"),
+            F.max("hi_ts").alias("last_rated_at"),
         )
     )
 
@@ -54,16 +83,16 @@ def user_activity_profile(ratings: DataFrame) -> DataFrame:
 def movie_rating_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per rated movie id: volume, raters, spread, liked share and catalogue membership."""
     stats = (
-        ratings.where(F.col("movie_id").isNotNull())
+        _pair_partials(ratings, "movie_id", "user_id")
         .groupBy("movie_id")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count("rating").alias("n_rated"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.avg("rating").alias("avg_rating"),
-            F.min("rating").alias("min_rating"),
-            F.max("rating").alias("max_rating"),
-            F.avg(liked(F.col("rating"))).alias("liked_share"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_rated").alias("n_rated"),
+            F.count("user_id").alias("n_users"),
+            _mean("s", "n_rated").alias("avg_rating"),
+            F.min("lo_rating").alias("min_rating"),
+            F.max("hi_rating").alias("max_rating"),
+            _mean("liked_s", "liked_n").alias("liked_share"),
         )
     )
     known = catalogue_ids(movies).withColumn("in_catalog", F.lit(True))

@@ -161,7 +161,7 @@ def stream_movie_running_stats(spark: SparkSession, source: str, out_dir: str, c
         return spark.createDataFrame([], "movie_id bigint, n_rows bigint, n_rated bigint, avg_rating double")
     latest = _latest_per_key(parts, spark, ["movie_id"])
     return latest.select(
-        "movie_id", "n_rows", "n_rated", (F.col("s") / F.col("n_rated")).cast("double").alias("avg_rating")
+        "movie_id", "n_rows", "n_rated", F.try_divide(F.col("s"), F.col("n_rated")).cast("double").alias("avg_rating")
     )
 
 
