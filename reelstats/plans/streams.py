@@ -14,8 +14,13 @@ from reelstats.streaming import jobs
 from reelstats.workspace import job_dir, source_key
 
 
+# Version of the stream definitions. Streaming state is only valid for the
+# query that wrote it, so a changed definition starts from a fresh folder.
+STATE_VERSION = "v1"
+
+
 def _dirs(spark: SparkSession, name: str, data_dir: str):
-    base = job_dir(spark, "streams", name, source_key(data_dir))
+    base = job_dir(spark, "streams", f"{name}-{STATE_VERSION}", source_key(data_dir))
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
