@@ -246,10 +246,12 @@ def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, chec
     """Per UTC day of event time, the ``k`` movies with the most on-time upserts.
 
     Running counts per (day, movie) are kept in the aggregation state. After
-    each micro-batch the ranking of every day that can no longer change (its
-    end plus a day lies before the latest event day seen) is published once
-    to the ``published`` table. The result after the whole feed ranks every
-    day from the running counts.
+    each micro-batch the ranking of every day that can no longer change is
+    published once to the ``published`` table: an on-time event is received
+    at most a day after it happened, so once the feed, which arrives in
+    receipt order, has delivered an event received more than a day after the
+    day's end, no counted event for that day can follow. The result after the
+    whole feed ranks every day from the running counts.
     """
     feed = stream_source(spark, events, schemas.RATING_FEED, files_per_trigger=8)
     counted = feed.where(
@@ -257,8 +259,8 @@ def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, chec
     ).withColumn("event_time", _event_time())
     daily = (
         counted.groupBy(F.window("event_time", "1 day").alias("w"), "movie_id")
-        .agg(F.count(F.lit(1)).alias("n_events"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "movie_id", "n_events")
+        .agg(F.count(F.lit(1)).alias("n_events"), F.max("received_at").alias("last_received"))
+        .select(F.to_date(F.col("w.start")).alias("day"), "movie_id", "n_events", "last_received")
     )
     parts = os.path.join(out_dir, "counts")
     published = os.path.join(out_dir, "published")
@@ -273,9 +275,9 @@ def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, chec
         batch.write.mode("overwrite").parquet(_batch_dir(parts, batch_id))
         counts = spark.read.parquet(parts).where(F.col("batch_id") <= batch_id)
         counts = _latest_frame(counts, ["day", "movie_id"])
-        newest = counts.agg(F.max("day")).scalar()
+        arrival_clock = F.unix_seconds(counts.agg(F.max("last_received")).scalar())
         done_before = published_days(batch_id)
-        closed = counts.where(F.date_add(F.col("day"), 2) <= F.lit(newest))
+        closed = counts.where((F.unix_date(F.col("day")) + 2).cast("long") * 86400 < arrival_clock)
         if done_before is not None:
             closed = closed.join(done_before, "day", "left_anti")
         rank(closed).write.mode("overwrite").parquet(_batch_dir(published, batch_id))
@@ -288,7 +290,7 @@ def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, chec
     _run(daily.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
     if not os.path.isdir(parts):
         return spark.createDataFrame([], "day date, rank int, movie_id bigint, n_events bigint")
-    return rank(_latest_frame(spark.read.parquet(parts), ["day", "movie_id"]))
+    return rank(_latest_frame(spark.read.parquet(parts), ["day", "movie_id"]).drop("last_received"))
 
 
 def _latest_frame(parts: DataFrame, keys: list) -> DataFrame:

@@ -185,3 +185,10 @@ def test_hourly_counts_and_daily_top(spark, data_dir, work):
         .select("day", "rank", "movie_id", "n_events")
     )
     assert rows_of(daily) == rows_of(want_daily)
+    published = spark.read.parquet(os.path.join(work, "d", "published")).drop("batch_id")
+    assert published.groupBy("day", "rank").count().where("count > 1").count() == 0
+    if data_dir.endswith("sf0.001"):
+        # This feed arrives in receipt order, so a published day is final.
+        days = published.select("day").distinct()
+        assert published.count() > 0
+        assert rows_of(published) == rows_of(want_daily.join(days, "day", "left_semi"))
