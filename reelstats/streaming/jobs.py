@@ -81,11 +81,67 @@ def _batch_dir(base: str, batch_id: int) -> str:
     return os.path.join(base, f"batch_id={batch_id}")
 
 
-def _latest_per_key(parts_dir: str, spark: SparkSession, keys: list) -> DataFrame:
-    """Rows of the newest batch for every key, over all per-batch folders."""
-    parts = spark.read.parquet(parts_dir)
+# Every this many micro-batches, per-batch outputs are folded into one
+# compacted table, so reads touch one table plus the batches since.
+COMPACT_EVERY = 20
+
+
+def _committed(path: str) -> bool:
+    return os.path.exists(os.path.join(path, "_SUCCESS"))
+
+
+def _latest_compaction(root: str, upto: int | None):
+    folder = os.path.join(root, "compacted")
+    if not os.path.isdir(folder):
+        return None
+    marks = []
+    for name in os.listdir(folder):
+        if name.startswith("upto=") and _committed(os.path.join(folder, name)):
+            n = int(name[len("upto="):])
+            if upto is None or n <= upto:
+                marks.append(n)
+    return max(marks) if marks else None
+
+
+def write_part(df: DataFrame, root: str, batch_id: int) -> None:
+    """Store one micro-batch's rows; a replayed batch overwrites its own folder."""
+    df.write.mode("overwrite").parquet(_batch_dir(os.path.join(root, "parts"), batch_id))
+
+
+def read_latest(spark: SparkSession, root: str, keys: list, upto: int | None = None):
+    """Newest row per key over the latest compaction and the batches after it.
+
+    Returns None when nothing has been written yet.
+    """
+    mark = _latest_compaction(root, upto)
+    pieces = []
+    if mark is not None:
+        compacted = spark.read.parquet(os.path.join(root, "compacted", f"upto={mark}"))
+        pieces.append(compacted.withColumn("batch_id", F.lit(mark)))
+    parts_dir = os.path.join(root, "parts")
+    if os.path.isdir(parts_dir) and any(n.startswith("batch_id=") for n in os.listdir(parts_dir)):
+        parts = spark.read.parquet(parts_dir)
+        if mark is not None:
+            parts = parts.where(F.col("batch_id") > mark)
+        if upto is not None:
+            parts = parts.where(F.col("batch_id") <= upto)
+        pieces.append(parts)
+    if not pieces:
+        return None
+    rows = pieces[0]
+    for p in pieces[1:]:
+        rows = rows.unionByName(p)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return parts.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
+    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
+
+
+def maybe_compact(spark: SparkSession, root: str, keys: list, batch_id: int) -> None:
+    """Fold everything up to ``batch_id`` into a compacted table every COMPACT_EVERY batches."""
+    if batch_id % COMPACT_EVERY != COMPACT_EVERY - 1:
+        return
+    latest = read_latest(spark, root, keys, upto=batch_id)
+    if latest is not None:
+        latest.write.mode("overwrite").parquet(os.path.join(root, "compacted", f"upto={batch_id}"))
 
 
 # --- append-only outputs -------------------------------------------------------
@@ -151,15 +207,16 @@ def stream_movie_running_stats(spark: SparkSession, source: str, out_dir: str, c
         F.count("rating").alias("n_rated"),
         F.sum("rating").cast("long").alias("s"),
     )
-    parts = os.path.join(out_dir, "updates")
+    root = os.path.join(out_dir, "stats")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(parts, batch_id))
+        write_part(batch, root, batch_id)
+        maybe_compact(spark, root, ["movie_id"], batch_id)
 
     _run(stats.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    if not os.path.isdir(parts):
+    latest = read_latest(spark, root, ["movie_id"])
+    if latest is None:
         return spark.createDataFrame([], "movie_id bigint, n_rows bigint, n_rated bigint, avg_rating double")
-    latest = _latest_per_key(parts, spark, ["movie_id"])
     return latest.select(
         "movie_id", "n_rows", "n_rated", F.try_divide(F.col("s"), F.col("n_rated")).cast("double").alias("avg_rating")
     )
@@ -231,15 +288,17 @@ def stream_hourly_event_counts(spark: SparkSession, events: str, out_dir: str, c
         )
         .select(F.col("w.start").alias("window_start"), "n_upserts", "n_deletes", F.size("users").cast("long").alias("n_users"))
     )
-    parts = os.path.join(out_dir, "updates")
+    root = os.path.join(out_dir, "hours")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(parts, batch_id))
+        write_part(batch, root, batch_id)
+        maybe_compact(spark, root, ["window_start"], batch_id)
 
     _run(hourly.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    if not os.path.isdir(parts):
+    latest = read_latest(spark, root, ["window_start"])
+    if latest is None:
         return spark.createDataFrame([], "window_start timestamp, n_upserts bigint, n_deletes bigint, n_users bigint")
-    return _latest_per_key(parts, spark, ["window_start"])
+    return latest
 
 
 def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, checkpoint: str, k: int = 3) -> DataFrame:
@@ -262,7 +321,7 @@ def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, chec
         .agg(F.count(F.lit(1)).alias("n_events"), F.max("received_at").alias("last_received"))
         .select(F.to_date(F.col("w.start")).alias("day"), "movie_id", "n_events", "last_received")
     )
-    parts = os.path.join(out_dir, "counts")
+    root = os.path.join(out_dir, "counts")
     published = os.path.join(out_dir, "published")
 
     def rank(counts: DataFrame) -> DataFrame:
@@ -272,9 +331,9 @@ def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, chec
         )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(parts, batch_id))
-        counts = spark.read.parquet(parts).where(F.col("batch_id") <= batch_id)
-        counts = _latest_frame(counts, ["day", "movie_id"])
+        write_part(batch, root, batch_id)
+        maybe_compact(spark, root, ["day", "movie_id"], batch_id)
+        counts = read_latest(spark, root, ["day", "movie_id"], upto=batch_id)
         arrival_clock = F.unix_seconds(counts.agg(F.max("last_received")).scalar())
         done_before = published_days(batch_id)
         closed = counts.where((F.unix_date(F.col("day")) + 2).cast("long") * 86400 < arrival_clock)
@@ -288,14 +347,10 @@ def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, chec
         return spark.read.parquet(published).where(F.col("batch_id") < batch_id).select("day").distinct()
 
     _run(daily.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    if not os.path.isdir(parts):
+    latest = read_latest(spark, root, ["day", "movie_id"])
+    if latest is None:
         return spark.createDataFrame([], "day date, rank int, movie_id bigint, n_events bigint")
-    return rank(_latest_frame(spark.read.parquet(parts), ["day", "movie_id"]).drop("last_received"))
-
-
-def _latest_frame(parts: DataFrame, keys: list) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return parts.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
+    return rank(latest.drop("last_received"))
 
 
 # --- upserts and ingestion -------------------------------------------------------
@@ -308,26 +363,39 @@ def stream_rating_feed_upsert(
 
     The table is stored as a base (the snapshot's winning rows, written once)
     plus one folder of winning rows per micro-batch, deletes kept as
-    tombstones. Reading it merges them with the same ordering as the batch
-    merge; because that ordering is a maximum, a replayed or redelivered event
-    changes nothing. The merged current table is then written to
-    ``target/current``.
+    tombstones; every COMPACT_EVERY batches they are folded into a compacted
+    table. Reading merges the latest compaction with the batches after it,
+    using the same ordering as the batch merge; because that ordering is a
+    maximum, a replayed or redelivered event changes nothing. The merged
+    current table is then written to ``target/current``.
     """
     base = os.path.join(target, "base")
-    if not os.path.isdir(base) or not os.path.exists(os.path.join(base, "_SUCCESS")):
+    if not _committed(base):
         changes.winning_entries(changes.snapshot_entries(ratings)).write.mode("overwrite").parquet(base)
     parts = os.path.join(target, "changes")
     feed = stream_source(spark, source, schemas.RATING_FEED)
 
+    def entries_upto(batch_id: int | None) -> DataFrame:
+        mark = _latest_compaction(target, batch_id)
+        start = spark.read.parquet(base if mark is None else os.path.join(target, "compacted", f"upto={mark}"))
+        if not os.path.isdir(parts) or not any(n.startswith("batch_id=") for n in os.listdir(parts)):
+            return start
+        later = spark.read.parquet(parts)
+        if mark is not None:
+            later = later.where(F.col("batch_id") > mark)
+        if batch_id is not None:
+            later = later.where(F.col("batch_id") <= batch_id)
+        return start.unionByName(later.drop("batch_id"))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         winners = changes.winning_entries(changes.feed_entries(batch))
         winners.write.mode("overwrite").parquet(_batch_dir(parts, batch_id))
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            folded = changes.winning_entries(entries_upto(batch_id))
+            folded.write.mode("overwrite").parquet(os.path.join(target, "compacted", f"upto={batch_id}"))
 
     _run(feed.writeStream.foreachBatch(upsert), checkpoint)
-    entries = spark.read.parquet(base)
-    if os.path.isdir(parts):
-        entries = entries.unionByName(spark.read.parquet(parts).drop("batch_id"))
-    current = changes.current_ratings(changes.winning_entries(entries))
+    current = changes.current_ratings(changes.winning_entries(entries_upto(None)))
     out = os.path.join(target, "current")
     current.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -40,10 +40,11 @@ def work():
     shutil.rmtree(d)
 
 
-def _staged(data_dir, work, name):
-    """A source folder holding only the first third of ``name``; returns (folder, add_rest, redeliver)."""
+def _staged(data_dir, work, name, parts=3):
+    """A source folder holding only the first part of ``name``; returns (folder, add_rest, redeliver)."""
+    os.makedirs(work, exist_ok=True)
     staging = os.path.join(work, "staging")
-    paths = _split(tables.table_path(data_dir, name), staging)
+    paths = _split(tables.table_path(data_dir, name), staging, parts)
     source = os.path.join(work, "source")
     os.makedirs(source)
     shutil.copy(paths[0], source)
@@ -192,3 +193,26 @@ def test_hourly_counts_and_daily_top(spark, data_dir, work):
         days = published.select("day").distinct()
         assert published.count() > 0
         assert rows_of(published) == rows_of(want_daily.join(days, "day", "left_semi"))
+
+
+def test_compaction_keeps_results(spark, data_dir, work, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    source, add_rest, redeliver = _staged(data_dir, work, "rating_feed", parts=5)
+    ratings = tables.scan_ratings(spark, data_dir)
+    target, ck = os.path.join(work, "t"), os.path.join(work, "ck")
+    got = _three_runs(lambda: jobs.stream_rating_feed_upsert(spark, ratings, source, target, ck), add_rest, redeliver)
+    assert os.path.isdir(os.path.join(target, "compacted"))
+    want = changes.merge_rating_feed(ratings, tables.scan_rating_feed(spark, data_dir))
+    assert rows_of(got) == rows_of(want)
+    rsource, radd, _ = _staged(data_dir, os.path.join(work, "r"), "ratings", parts=5)
+    stats = _three_runs(
+        lambda: jobs.stream_movie_running_stats(spark, rsource, os.path.join(work, "m"), os.path.join(work, "mck")), radd
+    )
+    assert os.path.isdir(os.path.join(work, "m", "stats", "compacted"))
+    r = tables.scan_ratings(spark, data_dir)
+    want_stats = (
+        r.where(F.col("movie_id").isNotNull())
+        .groupBy("movie_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"), F.avg("rating").alias("avg_rating"))
+    )
+    assert rows_of(stats) == rows_of(want_stats)
