@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import changes, layout, quality, report
 from reelstats.sources import dump, tables
-from reelstats.workspace import job_dir, source_key
+from reelstats.workspace import job_dir, source_key, total_bytes
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -25,20 +25,13 @@ def persist_liked_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.persist_liked(tables.scan_ratings(spark, data_dir), target)
 
 
-def _table_bytes(data_dir: str, name: str) -> int:
-    path = tables.table_path(data_dir, name)
-    if os.path.isdir(path):
-        return sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
-    return os.path.getsize(path) if os.path.exists(path) else 0
-
-
 def clustered_ratings_path(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, "ratings_by_user", source_key(data_dir))
 
 
 def cluster_ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings rewritten range-clustered by user into files of about 128 MB (at least 8)."""
-    files = max(8, layout.files_for(_table_bytes(data_dir, "ratings")))
+    files = max(8, layout.files_for(total_bytes(spark, tables.table_path(data_dir, "ratings"))))
     return layout.cluster_by_user(tables.scan_ratings(spark, data_dir), clustered_ratings_path(spark, data_dir), files)
 
 

@@ -26,6 +26,7 @@ from reelstats.operators import changes
 from reelstats.operators.topk import top_k_per_group
 from reelstats.schemas import RATING_COLUMNS
 from reelstats.sources import dump as dump_parser
+from reelstats.workspace import exists, is_dir, list_names
 
 LATE_AFTER_SECONDS = 86400
 
@@ -61,9 +62,9 @@ def stream_source(spark: SparkSession, path: str, schema, files_per_trigger: int
     A single file is addressed through a glob that matches only that file,
     because the file stream source lists folders.
     """
-    if not os.path.isdir(path):
-        head, tail = os.path.split(path.rstrip("/"))
-        path = os.path.join(head, tail[:-1] + "[" + tail[-1] + "]")
+    if not is_dir(spark, path):
+        head, tail = path.rstrip("/").rsplit("/", 1)
+        path = head + "/" + tail[:-1] + "[" + tail[-1] + "]"
     return (
         spark.readStream.format("parquet")
         .schema(schema)
@@ -86,17 +87,19 @@ def _batch_dir(base: str, batch_id: int) -> str:
 COMPACT_EVERY = 20
 
 
-def _committed(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _committed(spark: SparkSession, path: str) -> bool:
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
-def _latest_compaction(root: str, upto: int | None):
+def _has_batches(spark: SparkSession, folder: str) -> bool:
+    return any(n.startswith("batch_id=") for n in list_names(spark, folder))
+
+
+def _latest_compaction(spark: SparkSession, root: str, upto: int | None):
     folder = os.path.join(root, "compacted")
-    if not os.path.isdir(folder):
-        return None
     marks = []
-    for name in os.listdir(folder):
-        if name.startswith("upto=") and _committed(os.path.join(folder, name)):
+    for name in list_names(spark, folder):
+        if name.startswith("upto=") and _committed(spark, os.path.join(folder, name)):
             n = int(name[len("upto="):])
             if upto is None or n <= upto:
                 marks.append(n)
@@ -113,13 +116,13 @@ def read_latest(spark: SparkSession, root: str, keys: list, upto: int | None = N
 
     Returns None when nothing has been written yet.
     """
-    mark = _latest_compaction(root, upto)
+    mark = _latest_compaction(spark, root, upto)
     pieces = []
     if mark is not None:
         compacted = spark.read.parquet(os.path.join(root, "compacted", f"upto={mark}"))
         pieces.append(compacted.withColumn("batch_id", F.lit(mark)))
     parts_dir = os.path.join(root, "parts")
-    if os.path.isdir(parts_dir) and any(n.startswith("batch_id=") for n in os.listdir(parts_dir)):
+    if _has_batches(spark, parts_dir):
         parts = spark.read.parquet(parts_dir)
         if mark is not None:
             parts = parts.where(F.col("batch_id") > mark)
@@ -342,7 +345,7 @@ def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, chec
         rank(closed).write.mode("overwrite").parquet(_batch_dir(published, batch_id))
 
     def published_days(batch_id: int):
-        if not os.path.isdir(published):
+        if not _has_batches(spark, published):
             return None
         return spark.read.parquet(published).where(F.col("batch_id") < batch_id).select("day").distinct()
 
@@ -370,15 +373,15 @@ def stream_rating_feed_upsert(
     current table is then written to ``target/current``.
     """
     base = os.path.join(target, "base")
-    if not _committed(base):
+    if not _committed(spark, base):
         changes.winning_entries(changes.snapshot_entries(ratings)).write.mode("overwrite").parquet(base)
     parts = os.path.join(target, "changes")
     feed = stream_source(spark, source, schemas.RATING_FEED)
 
     def entries_upto(batch_id: int | None) -> DataFrame:
-        mark = _latest_compaction(target, batch_id)
+        mark = _latest_compaction(spark, target, batch_id)
         start = spark.read.parquet(base if mark is None else os.path.join(target, "compacted", f"upto={mark}"))
-        if not os.path.isdir(parts) or not any(n.startswith("batch_id=") for n in os.listdir(parts)):
+        if not _has_batches(spark, parts):
             return start
         later = spark.read.parquet(parts)
         if mark is not None:
@@ -415,7 +418,7 @@ def stream_dump_ingest(spark: SparkSession, source: str, out_dir: str, checkpoin
     def seen_keys(batch_id: int, names: DataFrame):
         stored = []
         for d in (typed_dir, quarantine_dir):
-            if os.path.isdir(d):
+            if _has_batches(spark, d):
                 stored.append(
                     spark.read.parquet(d).where(F.col("batch_id") < batch_id).select("file_name", "row_num")
                 )
@@ -433,7 +436,7 @@ def stream_dump_ingest(spark: SparkSession, source: str, out_dir: str, checkpoin
         dump_parser.quarantined_rows(parsed).write.mode("overwrite").parquet(_batch_dir(quarantine_dir, batch_id))
 
     _run(rows.writeStream.foreachBatch(ingest), checkpoint)
-    if not os.path.isdir(typed_dir):
+    if not _has_batches(spark, typed_dir):
         return spark.createDataFrame(
             [], "file_name string, row_num bigint, user_id bigint, movie_id bigint, rating int, rating_timestamp bigint"
         )
