@@ -404,40 +404,54 @@ def stream_rating_feed_upsert(
     return spark.read.parquet(out)
 
 
+# Export file names hash into this many buckets; each batch's outputs are
+# partitioned by bucket, so looking up earlier rows of the same files reads
+# only their buckets.
+FILE_BUCKETS = 64
+
+
+def _file_bucket():
+    return F.pmod(F.xxhash64(F.col("file_name")), F.lit(FILE_BUCKETS)).cast("int")
+
+
 def stream_dump_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Type valid export rows and quarantine bad ones as files land, never ingesting a row twice.
 
     Each micro-batch parses its rows, keeps one row per (file_name, row_num),
     and drops keys already stored by earlier batches for the same file names,
-    so a re-delivered file adds nothing. Outputs are written per batch id.
+    so a re-delivered file adds nothing. Outputs are written per batch id and
+    partitioned by a hash bucket of the file name; the lookup of earlier keys
+    is pruned to the buckets of the batch's own files.
     """
     typed_dir = os.path.join(out_dir, "typed")
     quarantine_dir = os.path.join(out_dir, "quarantine")
     rows = stream_source(spark, source, schemas.RATING_DUMP)
 
-    def seen_keys(batch_id: int, names: DataFrame):
+    def seen_keys(batch_id: int, buckets: list):
         stored = []
         for d in (typed_dir, quarantine_dir):
             if _has_batches(spark, d):
-                stored.append(
-                    spark.read.parquet(d).where(F.col("batch_id") < batch_id).select("file_name", "row_num")
-                )
+                earlier = spark.read.parquet(d).where((F.col("batch_id") < batch_id) & F.col("_fb").isin(buckets))
+                stored.append(earlier.select("file_name", "row_num"))
         if not stored:
             return None
-        keys = stored[0] if len(stored) == 1 else stored[0].unionByName(stored[1])
-        return keys.join(names, "file_name", "left_semi")
+        return stored[0] if len(stored) == 1 else stored[0].unionByName(stored[1])
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = dump_parser.parse_rating_dump(batch)
-        seen = seen_keys(batch_id, batch.select("file_name").distinct())
+        parsed = dump_parser.parse_rating_dump(batch).withColumn("_fb", _file_bucket())
+        # At most FILE_BUCKETS small integers.
+        buckets = [r[0] for r in parsed.select("_fb").distinct().collect()]
+        seen = seen_keys(batch_id, buckets)
         if seen is not None:
             parsed = parsed.join(seen, ["file_name", "row_num"], "left_anti")
-        dump_parser.typed_rows(parsed).write.mode("overwrite").parquet(_batch_dir(typed_dir, batch_id))
-        dump_parser.quarantined_rows(parsed).write.mode("overwrite").parquet(_batch_dir(quarantine_dir, batch_id))
+        typed = dump_parser.typed_rows(parsed).withColumn("_fb", _file_bucket())
+        quarantined = dump_parser.quarantined_rows(parsed).withColumn("_fb", _file_bucket())
+        typed.write.mode("overwrite").partitionBy("_fb").parquet(_batch_dir(typed_dir, batch_id))
+        quarantined.write.mode("overwrite").partitionBy("_fb").parquet(_batch_dir(quarantine_dir, batch_id))
 
     _run(rows.writeStream.foreachBatch(ingest), checkpoint)
     if not _has_batches(spark, typed_dir):
         return spark.createDataFrame(
             [], "file_name string, row_num bigint, user_id bigint, movie_id bigint, rating int, rating_timestamp bigint"
         )
-    return spark.read.parquet(typed_dir).drop("batch_id")
+    return spark.read.parquet(typed_dir).select(*dump_parser.TYPED_COLUMNS)

@@ -140,7 +140,7 @@ def test_dump_ingest_matches_batch(spark, data_dir, work):
     got = _three_runs(lambda: jobs.stream_dump_ingest(spark, source, out, ck), add_rest, redeliver)
     parsed = dump.parse_rating_dump(tables.scan_rating_dump(spark, data_dir))
     assert rows_of(got) == rows_of(dump.typed_rows(parsed))
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).drop("batch_id")
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).select(*dump.QUARANTINE_COLUMNS)
     assert rows_of(quarantine) == rows_of(dump.quarantined_rows(parsed))
 
 
