@@ -2,9 +2,9 @@
 
 Each job takes a Spark session and the folder holding ``movies.parquet``,
 ``ratings.parquet`` and the other tables, reads what it needs with the
-declared schemas and returns the result as a lazy DataFrame. Parameters keep
-the defaults of the original analysis (the year 2020 in UTC, user 255, ten
-results, six ratings).
+declared schemas and returns the result as a lazy DataFrame. Parameters take
+the defaults of the standard report: the year 2020 in UTC, user 255, ten
+results, at least six ratings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
