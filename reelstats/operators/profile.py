@@ -1,11 +1,12 @@
-"""Distribution of the ratings: counts, range, histogram and frequency tables.
+"""Distribution of the ratings: counts, range, histogram, frequency tables and trends.
 
-Everything here reduces the ratings to one row per distinct rating value
-(a partial, map-side aggregate) before any further work, so the shuffle
-carries a handful of rows per task whatever the table size.
+The distribution queries reduce the ratings to one row per distinct rating
+value (a partial, map-side aggregate) before any further work, so the
+shuffle carries a handful of rows per task whatever the table size; the
+monthly views reduce to one row per month, or per movie and month.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import (
@@ -77,6 +78,15 @@ FROM ratings WHERE rating_timestamp BETWEEN 0 AND 253402300799
 GROUP BY 1
 """
 
+MOVIE_RATING_TREND_SQL = """WITH m AS (
+  SELECT movie_id, date_trunc('month', make_timestamp(rating_timestamp * 1000000))::DATE AS month,
+         count(*) AS n, sum(rating) AS s
+  FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND rating_timestamp BETWEEN 0 AND 253402300799
+  GROUP BY 1, 2)
+SELECT movie_id, month, n::BIGINT AS n_ratings, (s::DOUBLE / n) AS avg_rating,
+  (sum(n) OVER w)::BIGINT AS cum_ratings, (sum(s) OVER w)::DOUBLE / sum(n) OVER w AS cum_avg_rating
+FROM m WINDOW w AS (PARTITION BY movie_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 
 def non_null_ratings(ratings: DataFrame) -> DataFrame:
     """Every present rating value, repeats and out-of-range values kept."""
@@ -253,3 +263,26 @@ def sampled_rating_frequency(ratings: DataFrame, fraction: float = 0.1, seed: in
         F.col("rating").cast("int").alias("rating"),
         (F.col("n") * 100.0 / total).alias("pct_est"),
     )
+
+
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per movie and UTC month: ratings and mean that month, and running totals to date.
+
+    Rows reduce to one per (movie, month) before the window, so a movie's
+    window holds one row per month it was rated, however popular it is.
+    """
+    ts = F.col("rating_timestamp")
+    monthly = (
+        ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull() & valid_unix_seconds(ts))
+        .groupBy("movie_id", month_start_utc(ts).alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("long").alias("s"))
+    )
+    to_date = Window.partitionBy("movie_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select(
+        "movie_id",
+        "month",
+        F.col("n").alias("n_ratings"),
+        (F.col("s") / F.col("n")).alias("avg_rating"),
+        F.sum("n").over(to_date).alias("cum_ratings"),
+        (F.sum("s").over(to_date) / F.sum("n").over(to_date)).alias("cum_avg_rating"),
+    )

@@ -238,3 +238,7 @@ def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_frequency_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.rating_frequency_wide(tables.scan_ratings(spark, data_dir))
+
+
+def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.movie_rating_trend(tables.scan_ratings(spark, data_dir))
