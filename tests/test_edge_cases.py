@@ -11,6 +11,7 @@ from reelstats import schemas
 from reelstats.functions import ratio_half_up
 from reelstats.operators import enrich, genres, layout, profile, quality, rankings
 
+# Made-up catalogue and ratings for the test, built to hit each awkward case.
 MOVIES = [
     (1, "Alpha (2001)", "Drama|War"),
     (2, "Beta (2002)", "Drama"),

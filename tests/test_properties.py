@@ -14,6 +14,7 @@ from reelstats.operators import enrich, genres, layout, profile, profiles, ranki
 from reelstats.operators.topk import top_k_per_group
 from tests.helpers import rows_of
 
+# Generated, made-up tables for the properties.
 ratings_rows = st.lists(
     st.tuples(
         st.one_of(st.none(), st.integers(1, 6)),

@@ -11,6 +11,7 @@ import pytest
 from reelstats.sources.sqlite import import_ratings_database, read_sqlite_table
 from tests.helpers import rows_of
 
+# Made-up rows for the test; the bad_* tables hold deliberately mistyped values.
 ROWS = [(1, 10, 8, 1600000000), (2, 10, None, 1600000001), (None, 11, 5, None), (1, 10, 8, 1600000000)]
 ROWS += [(u, 20 + u % 3, u % 11, 1500000000 + u) for u in range(3, 60)]
 
