@@ -1,9 +1,9 @@
 """Per-user and per-movie summaries, release-year means and user lookups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions import liked, release_year
+from reelstats.functions import liked, release_year, valid_unix_seconds
 from reelstats.operators.quality import catalogue_ids
 from reelstats.operators.rankings import rated_movie_sums
 from reelstats.schemas import RATING_COLUMNS
@@ -29,6 +29,14 @@ SELECT m.release_year, count(DISTINCT m.movie_id)::BIGINT AS n_movies, count(*):
 FROM ratings r JOIN m ON r.movie_id = m.movie_id WHERE r.rating IS NOT NULL
 GROUP BY m.release_year"""
 
+USER_SESSION_COUNTS_SQL = """WITH t AS (
+  SELECT user_id, rating_timestamp AS ts, count(*) AS n FROM ratings
+  WHERE user_id IS NOT NULL AND rating_timestamp BETWEEN 0 AND 253402300799 GROUP BY 1, 2),
+g AS (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM t)
+SELECT user_id, count(*) FILTER (WHERE prev IS NULL OR ts - prev > 1800)::BIGINT AS n_sessions,
+  sum(n)::BIGINT AS n_ratings
+FROM g GROUP BY user_id"""
+
 USER_RATINGS_SQL = "SELECT * FROM ratings WHERE user_id = 255"
 
 BATCH_USER_LOOKUP_SQL = "SELECT * FROM ratings WHERE user_id BETWEEN 1 AND 1000"
@@ -136,3 +144,38 @@ def batch_user_lookup(ratings: DataFrame, user_ids: DataFrame) -> DataFrame:
 def user_id_range(spark, first: int = 1, last: int = 1000) -> DataFrame:
     """A list of user ids from ``first`` to ``last`` as a DataFrame."""
     return spark.range(first, last + 1).select(F.col("id").alias("user_id"))
+
+
+# A new session starts when a user's previous rating is more than this many
+# seconds earlier.
+SESSION_GAP_SECONDS = 1800
+
+
+def user_session_counts(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per user: rating sessions (runs of ratings with gaps of at most ``gap`` seconds) and ratings.
+
+    The previous rating of a time lies at most ``gap`` seconds back, so it is
+    in the same ``gap``-wide time bucket or the bucket before. Ordering is
+    therefore only needed within (user, bucket), and the latest time of the
+    bucket before comes from a join of per-bucket maxima; no task ever holds
+    a whole user's history, however heavy the user.
+    """
+    ts = F.col("rating_timestamp")
+    times = (
+        ratings.where(F.col("user_id").isNotNull() & valid_unix_seconds(ts))
+        .groupBy("user_id", ts.alias("ts"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("bucket", F.floor(F.col("ts") / gap).cast("long"))
+    )
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("ts")
+    latest_before = times.groupBy("user_id", (F.col("bucket") + 1).alias("bucket")).agg(
+        F.max("ts").alias("prev_bucket_max")
+    )
+    prev = F.coalesce(F.lag("ts").over(in_bucket), F.col("prev_bucket_max"))
+    starts = times.join(latest_before, ["user_id", "bucket"], "left").select(
+        "user_id", "n", (prev.isNull() | (F.col("ts") - prev > gap)).alias("starts")
+    )
+    return starts.groupBy("user_id").agg(
+        F.count(F.when(F.col("starts"), 1)).alias("n_sessions"),
+        F.sum("n").alias("n_ratings"),
+    )

@@ -242,3 +242,7 @@ def rating_frequency_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.movie_rating_trend(tables.scan_ratings(spark, data_dir))
+
+
+def user_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.user_session_counts(tables.scan_ratings(spark, data_dir))

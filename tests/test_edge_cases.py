@@ -229,3 +229,12 @@ def test_wide_frequency_matches_long(spark, tables):
     assert {f"prop_{x['rating']}": x["pct"] for x in long_rows} == wide[0].asDict()
     negative = profile.rating_frequency_wide(ratings_of(spark, [-1, 1, 1]))
     assert negative.columns == ["prop_-1", "prop_0", "prop_1"]
+
+
+def test_sessions_across_bucket_edges(spark):
+    from reelstats.operators import profiles
+
+    times = [0, 1800, 3601, 3700, 7301, 7301]
+    r = spark.createDataFrame([(9, 1, 5, t) for t in times] + [(None, 1, 5, 0), (9, 1, 5, None)], schemas.RATINGS)
+    row = profiles.user_session_counts(r).collect()
+    assert [tuple(x) for x in row] == [(9, 3, 6)]
