@@ -14,6 +14,27 @@ from pyspark.sql import functions as F
 from reelstats.functions import liked
 from reelstats.operators import genres, profile, rankings
 
+RATINGS_REPORT_SQL = f"""
+SELECT '1.1' AS section, 0 AS position, 'movies' AS label, count(DISTINCT movie_id)::DOUBLE AS value FROM movies
+UNION ALL
+SELECT '1.2', 0, 'users', count(DISTINCT user_id)::DOUBLE FROM ratings
+UNION ALL
+SELECT '1.3', bin, bin::VARCHAR, n::DOUBLE FROM ({profile.RATING_HISTOGRAM_SQL})
+UNION ALL
+SELECT '1.4', (row_number() OVER (ORDER BY rating) - 1)::INT, rating::VARCHAR, pct FROM ({profile.RATING_FREQUENCY_SQL})
+UNION ALL
+SELECT '2.1', (row_number() OVER (ORDER BY liked NULLS LAST) - 1)::INT, liked::VARCHAR, n::DOUBLE FROM (
+  SELECT CASE WHEN rating BETWEEN 0 AND 6 THEN 0 WHEN rating BETWEEN 7 AND 10 THEN 1 END AS liked, count(*) AS n
+  FROM ratings GROUP BY 1)
+UNION ALL
+SELECT '2.2', rank, genre, avg_rating FROM ({genres.TOP_GENRES_SQL})
+UNION ALL
+SELECT '3.1', (row_number() OVER (ORDER BY avg_rating DESC, movie_id) - 1)::INT, title, avg_rating
+FROM ({rankings.TOP_MOVIES_SQL})
+UNION ALL
+SELECT '3.2', 0, title, avg_rating FROM ({rankings.BEST_MOVIE_IN_PERIOD_SQL})
+"""
+
 
 def _section(df: DataFrame, name: str, label, value, order) -> DataFrame:
     # Each section holds a handful of rows (at most a few dozen), so numbering

@@ -39,3 +39,12 @@ def test_sections_equal_the_queries(spark, sf001):
     assert by["3.1"] == [(i, x["title"], x["avg_rating"]) for i, x in enumerate(movies)]
     best = rankings.best_movie_in_period(m, r).collect()
     assert by.get("3.2", []) == [(0, x["title"], x["avg_rating"]) for x in best]
+
+
+def test_report_matches_sql(spark, data_root):
+    from tests.helpers import duck_rows, rows_of
+
+    for scale in ("sf0.001", "odd"):
+        d = os.path.join(data_root, scale)
+        m, r = tables.scan_movies(spark, d), tables.scan_ratings(spark, d)
+        assert rows_of(report.report_table(m, r)) == duck_rows(d, report.RATINGS_REPORT_SQL)
