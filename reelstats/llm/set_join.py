@@ -8,9 +8,11 @@ a member of another group if the group's tokens cover enough of the document's
 own, so only groups that pass this bound are opened and compared member by
 member. Documents already connected are never compared again.
 
-The matrix needs just the first fifth of each set, in an order that all sets
-share: two similar sets always have a token in common there. Tokens that are
-frequent in a sample come last in that order, which keeps lists short.
+The matrix needs just the first quarter of each set, in an order that all sets
+share: two similar sets always have several tokens in common there. Tokens that
+are frequent in a sample come last in that order, which keeps lists short.
+Before any two sets are read, their bit patterns are compared, which show that
+most pairs differ in too many tokens.
 """
 
 from collections.abc import Iterator
@@ -27,6 +29,8 @@ WORDS = 5
 PERCENT = 80
 HASHES = 4
 GROUP_SIZE = 64
+SHARED_PERCENT = 4
+"""Part of a set that must turn up among the first tokens of a similar set, which list as many more."""
 SAMPLE = 10_000
 """Documents, about, in which frequent tokens are looked for."""
 FREQUENT = 200_000
@@ -67,14 +71,33 @@ def frequent_tokens(docs: DataFrame) -> np.ndarray:
     return np.sort(counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()["token"].to_numpy(np.int64).view(np.uint64))
 
 
+def bit_pattern(tokens: np.ndarray) -> np.ndarray:
+    """The parity of the tokens that fall to each bit. Patterns differ in as many bits as the sets in tokens, at most."""
+    bits = 64
+    while bits < 2 * len(tokens):
+        bits *= 2
+    odd = np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.uint64)
+
+
+def fewest_shared(size: int) -> int:
+    """How many tokens a set of this size shares with any similar set among the first ones of both."""
+    return 1 + size * SHARED_PERCENT // 100
+
+
 def _sketches(docs: DataFrame, percent: int) -> DataFrame:
-    """doc_id, n (set size), digest (equal for equal sets), hashes, and the set's first tokens."""
+    """doc_id, n (set size), digest (equal for equal sets), hashes, bits, and the set's first tokens.
+
+    Two sets of which one has a fraction p of the other's tokens share at least
+    k tokens among the first (1 - p) n + k of both. The set with n tokens lists
+    k for n + n / 4, the size of the largest set that can be similar to it.
+    """
     frequent = frequent_tokens(docs)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in words.text_blocks(batches):
             sets = shingle_sets(texts)
-            digests, hashes, firsts = [], [], []
+            digests, hashes, bits, firsts = [], [], [], []
             for s in sets:
                 mixed = words.mix(s)
                 digests.append(int(mixed.sum(dtype=np.uint64).view(np.int64)))
@@ -82,25 +105,44 @@ def _sketches(docs: DataFrame, percent: int) -> DataFrame:
                 late = np.zeros(len(s), bool)
                 if len(frequent) and len(s):
                     late = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
-                firsts.append(np.concatenate([s[~late], s[late]])[: len(s) + 1 + -percent * len(s) // 100 if len(s) else 0])
+                front = len(s) - -(-percent * len(s) // 100) + fewest_shared(len(s) * 100 // percent)
+                firsts.append(np.concatenate([s[~late], s[late]])[:front] if len(s) else s)
+                bits.append(bit_pattern(s))
             yield pa.record_batch({
                 "doc_id": texts.rows["doc_id"], "n": np.array([len(s) for s in sets], np.int64),
-                "digest": np.array(digests, np.int64), "hashes": _lists(hashes), "first": _lists(firsts),
+                "digest": np.array(digests, np.int64), "hashes": _lists(hashes),
+                "bits": _lists(bits), "first": _lists(firsts),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n long, digest long, hashes array<long>, first array<long>")
+    schema = "doc_id long, n long, digest long, hashes array<long>, bits array<long>, first array<long>"
+    return docs.select("doc_id", "text").mapInArrow(sketch, schema)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets reach the threshold."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"of_{name}"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .withColumn("both", both)
-        .filter(100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both")))
+def _similar(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets reach the threshold. Sets are read only if their bit patterns allow it."""
+    side = lambda table, column, name: table.select(F.col("doc_id").alias(name), F.col(column).alias(f"of_{name}"))
+    sized = lambda name: sketches.select(F.col("doc_id").alias(name), F.struct("n", "bits").alias(f"of_{name}"))
+    folded = lambda x, other: (
+        f"CASE WHEN size({x}) > size({other}) THEN zip_with(slice({x}, 1, size({other})), slice({x}, size({other}) + 1, size({other})), (p, q) -> p ^ q)"
+        f" ELSE {x} END"
+    )
+    differ = f"aggregate(zip_with({folded('of_a.bits', 'of_b.bits')}, {folded('of_b.bits', 'of_a.bits')}, (p, q) -> bit_count(p ^ q)), 0, (s, x) -> s + x)"
+    likely = (
+        pairs.join(sized("a"), "a").join(sized("b"), "b")
+        .filter(f"100 * least(of_a.n, of_b.n) >= {percent} * greatest(of_a.n, of_b.n)")
+        .filter(f"{100 + percent} * {differ} <= {100 - percent} * (of_a.n + of_b.n)")
         .select("a", "b")
     )
+    likely = tables.store(likely, "likely-pairs")
+    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = tables.store(_tokens(docs.join(needed, "doc_id", "left_semi")), "token-sets")
+    return tables.store(
+        likely.join(side(sets, "tokens", "a"), "a").join(side(sets, "tokens", "b"), "b")
+        .withColumn("both", F.size(F.array_intersect("of_a", "of_b")))
+        .filter(100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both")))
+        .select("a", "b"),
+        "links",
+    )
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -113,50 +155,40 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
     sketches = tables.store(_sketches(docs, percent), "sketches")
     equal = sketches.filter("n > 0").groupBy("n", "digest").agg(F.min("doc_id").alias("doc_id"))
-    single = tables.store(sketches.join(equal.select("doc_id"), "doc_id", "left_semi"), "distinct-sets")
+    equal = tables.store(equal, "distinct-sets")
+    one_each = lambda table: table.join(equal.select("doc_id"), "doc_id", "left_semi")
 
     # documents that share a minimum hash, each with the smallest of them
-    by_hash = single.select("doc_id", "n", F.posexplode("hashes").alias("i", "hash"))
+    by_hash = one_each(sketches.select("doc_id", "hashes")).select("doc_id", F.posexplode("hashes").alias("i", "hash"))
     centre = by_hash.groupBy("i", "hash").agg(F.min("doc_id").alias("a"), F.count("*").alias("docs")).filter("docs > 1")
     near = by_hash.join(centre, ["i", "hash"]).filter("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    near = tables.store(near, "near-pairs")
+    links = _similar(near, sketches, docs, percent)
+    groups = connected_components(links)
 
     # tokens at the front of more than one set
-    by_token = single.select("doc_id", "n", F.explode("first").alias("token"))
+    by_token = sketches.select("doc_id", F.explode("first").alias("token")).repartition("token")
     shared = by_token.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("token")
-    postings = tables.store(by_token.join(shared, "token"), "postings")
+    postings = tables.store(one_each(by_token.join(shared, "token")), "postings")
 
-    needed = near.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(postings.select("doc_id")).distinct()
-    sets = tables.store(_tokens(docs.join(needed, "doc_id", "left_semi")), "token-sets")
-    links = tables.store(_similar(near, sets, percent), "links")
-    groups = connected_components(links)
-
-    # the token-group matrix
-    members = postings.select("doc_id", "n").distinct().join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    # the token-group matrix, and the groups that hold enough of a document's tokens
+    members = equal.select("doc_id", "n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = members.withColumn("component", F.coalesce("component", "doc_id"))
     parts = members.groupBy("component").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
     members = tables.store(members.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).drop("parts"), "members")
     group = ["component", "part"]
-    matrix = postings.select("doc_id", "token").join(members, "doc_id").groupBy("token", *group).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    asked = postings.join(members.select("doc_id", F.col("component").alias("own")), "doc_id")
-    candidates = tables.store(
-        asked.join(matrix, "token")
-        .filter(f"own <> component AND 100 * n >= {percent} * least AND 100 * most >= {percent} * n")
-        .select("doc_id", *group).distinct(),
-        "candidates",
-    )
-    opened = candidates.select(*group).distinct()
-    unions = members.join(opened, group).join(sets, "doc_id").groupBy(*group).agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("any"))
+    placed = postings.join(members, "doc_id")
+    matrix = placed.groupBy("token", *group).agg(F.min("n").alias("least"), F.max("n").alias("most"))
     qualified = (
-        candidates.join(sets, "doc_id").join(unions, group)
-        .filter(100 * F.size(F.array_intersect("tokens", "any")) >= percent * F.size("tokens"))
-        .select("doc_id", *group)
+        placed.select("doc_id", "token", "n", F.col("component").alias("own")).join(matrix, "token")
+        .filter(f"own <> component AND 100 * n >= {percent} * least AND 100 * most >= {percent} * n")
+        .groupBy("doc_id", "n", *group).agg(F.count("*").alias("overlap"))
+        .filter(f"100 * overlap > {SHARED_PERCENT} * n")
     )
     pairs = (
-        qualified.join(members.select(F.col("doc_id").alias("other"), *group), group)
+        qualified.select("doc_id", *group).join(members.select(F.col("doc_id").alias("other"), *group), group)
         .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
     )
-    links = links.unionByName(_similar(pairs, sets, percent))
+    links = links.unionByName(_similar(pairs, sketches, docs, percent))
     classes = connected_components(links)
     return (
         sketches.select("doc_id", "n", "digest")
