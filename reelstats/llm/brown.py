@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 from reelstats.llm import tables, words
 
 END_KEY = np.int64(0x5E4DE4D5E4DE4D)
-ENDINGS = 4096
+ENDINGS = 2048
 
 
 @dataclass(frozen=True)
 class Settings:
     """Sizes that bound the model, whatever the size of the corpus."""
 
-    clustered_words: int = 8192
+    clustered_words: int = 4096
     """Most frequent words, each with a class of its own choice."""
-    counted_words: int = 262_144
+    counted_words: int = 131_072
     """Most frequent words whose counts travel to every task; counts of the others are joined."""
-    context_words: int = 128
+    context_words: int = 64
     """Most frequent words whose neighbours decide the classes."""
     classes: int = 64
     sweeps: int = 20
@@ -117,10 +117,10 @@ def frequent_words(counts: DataFrame, settings: Settings) -> Vocabulary:
         .orderBy(F.desc("n"), "word")
         .limit(settings.counted_words)
         .select("word", "n")
-        .toPandas()
+        .toArrow()
     )
     end = counts.filter(F.col("word") == F.lit(int(END_KEY))).agg(F.sum("n")).first()[0]
-    keys, n = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    keys, n = top["word"].to_numpy(), top["n"].to_numpy()
     clustered = min(settings.clustered_words, len(keys))
     units = np.where(np.arange(len(keys)) < clustered, np.arange(len(keys)) + 1, -1)
     order = np.argsort(keys)
@@ -146,9 +146,9 @@ def count_pairs(docs: DataFrame, vocabulary: Vocabulary, of_first: np.ndarray, o
             part = cells[low : low + 100_000]
             yield pa.record_batch({"cell": part, "n": total[part]})
 
-    found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     matrix = np.zeros(shape[0] * shape[1])
-    matrix[found["cell"].to_numpy(np.int64)] = found["n"]
+    matrix[found["cell"].to_numpy()] = found["n"].to_numpy()
     return matrix.reshape(shape)
 
 

@@ -22,7 +22,7 @@ TOXIC_AT = 0.3
 @dataclass(frozen=True)
 class Settings:
     toxic: int = 1500
-    clean: int = 3500
+    clean: int = 2500
     """Labelled documents of either class, at most, that the model is fitted to."""
     longest: int = 30_000
     """Longer texts, in characters, are left out of the sample."""
