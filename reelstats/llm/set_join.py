@@ -27,13 +27,13 @@ from reelstats.llm.components import connected_components
 
 WORDS = 5
 PERCENT = 80
-HASHES = 4
+HASHES = 12
 GROUP_SIZE = 64
 SHARED_PERCENT = 4
 """Part of a set that must turn up among the first tokens of a similar set, which list as many more."""
-SAMPLE = 10_000
-"""Documents, about, in which frequent tokens are looked for."""
-FREQUENT = 200_000
+SAMPLE_PERCENT = 10
+"""Part of the documents in which frequent tokens are looked for, so that lists stay as short however many there are."""
+FREQUENT = 1_000_000
 """Frequent tokens kept, at most. They only steer the order and never the result."""
 
 
@@ -65,10 +65,9 @@ def _tokens(docs: DataFrame) -> DataFrame:
 
 def frequent_tokens(docs: DataFrame) -> np.ndarray:
     """Tokens that several documents of a sample share, sorted."""
-    share = min(1.0, SAMPLE / max(1, docs.count()))
-    some = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    some = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(100)) < SAMPLE_PERCENT)
     counts = _tokens(some).select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n")).filter("n > 2")
-    return np.sort(counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()["token"].to_numpy(np.int64).view(np.uint64))
+    return np.sort(counts.orderBy(F.desc("n"), "token").limit(FREQUENT).select("token").toArrow()["token"].to_numpy().view(np.uint64))
 
 
 def bit_pattern(tokens: np.ndarray) -> np.ndarray:
