@@ -145,7 +145,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             known.add(keys[new], np.column_stack([model.word_scores(cleaned), [bool(w) for w in cleaned]]))
             values = known.of(keys)[back]
             rows = len(texts.offsets) - 1
-            total = np.stack([np.bincount(found.row, values[:, i], rows) for i in range(languages + 1)], axis=1)
+            total = np.stack([np.bincount(found.row, values[:, i], rows) for i in range(languages + 1)], axis=1).astype(float)
             likely = np.exp(total[:, :-1] - total[:, :-1].max(1, initial=-np.inf, keepdims=True)) if languages else total[:, :0]
             some = (total[:, -1] > 0) & (languages > 0)
             best = np.where(some, likely.argmax(1), languages) if languages else np.full(rows, 0)
