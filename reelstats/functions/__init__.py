@@ -2,6 +2,7 @@
 
 from reelstats.functions.columns import (
     MAX_UNIX_SECONDS,
+    floor_div,
     genre_tokens,
     hour_start,
     liked,
@@ -15,6 +16,7 @@ from reelstats.functions.columns import (
 
 __all__ = [
     "MAX_UNIX_SECONDS",
+    "floor_div",
     "genre_tokens",
     "hour_start",
     "liked",

@@ -27,7 +27,7 @@ def liked(rating: Column) -> Column:
     )
 
 
-def _floor_div(a: Column, b: Column) -> Column:
+def floor_div(a: Column, b: Column) -> Column:
     """Exact floor division of long ``a`` by positive long ``b``."""
     exact = (a - F.pmod(a, b)).cast("decimal(38,0)") / b.cast("decimal(38,0)")
     return exact.cast("long")
@@ -43,7 +43,7 @@ def ratio_half_up(num: Column, den: Column, digits: int = 2) -> Column:
     scale = 10 ** digits
     n = num.cast("long")
     d = den.cast("long")
-    q = _floor_div(n * (2 * scale) + d, d * 2)
+    q = floor_div(n * (2 * scale) + d, d * 2)
     return F.when(d > 0, q.cast("double") / float(scale))
 
 
@@ -89,6 +89,6 @@ def release_year(title: Column) -> Column:
     """Year written as '(YYYY)' at the end of a title, trailing spaces ignored."""
     stripped = F.rtrim(title)
     return F.when(
-        stripped.rlike(r"\([0-9]{4}\)$"),
-        F.regexp_extract(stripped, r"\(([0-9]{4})\)$", 1).cast("int"),
+        stripped.rlike(r"\([0-9]{4}\)\z"),
+        F.regexp_extract(stripped, r"\(([0-9]{4})\)\z", 1).cast("int"),
     )

@@ -13,7 +13,7 @@ RATINGS_IN_PERIOD_SQL = "SELECT * FROM ratings WHERE rating_timestamp BETWEEN 15
 
 # Field layout of the time text: year:month:day:hour:minute:second, a 4-digit
 # year and 1- or 2-digit other fields.
-TIME_TEXT_PATTERN = r"^[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 TIME_TEXT_FORMAT = "yyyy:M:d:H:m:s"
 
 
@@ -26,14 +26,18 @@ def with_liked(ratings: DataFrame) -> DataFrame:
 def parse_wall_clock(text: Column, fmt: str = TIME_TEXT_FORMAT, pattern: str | None = TIME_TEXT_PATTERN) -> Column:
     """Parse wall-clock text to TIMESTAMP_NTZ; NULL when it does not fit or names no real time."""
     ok = text.rlike(pattern) if pattern else F.lit(True)
-    return F.when(ok, F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz"))
+    # Read as UTC, so that no hour that the session zone skips is moved.
+    utc = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{fmt} XXX"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(ok, F.timestamp_add("SECOND", F.unix_seconds(utc), epoch))
 
 
 def wall_clock_to_unix(ntz: Column, zone: str = "UTC") -> Column:
     """Unix seconds of a wall-clock TIMESTAMP_NTZ read in ``zone``."""
     utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), ntz)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, utc).cast("long")
+    # By fields, since a difference of timestamps would follow the session zone.
+    days = F.unix_date(utc.cast("date")).cast("long")
+    return days * 86400 + F.hour(utc) * 3600 + F.minute(utc) * 60 + F.second(utc)
 
 
 def with_unix_time(

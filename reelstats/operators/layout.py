@@ -6,6 +6,7 @@ overwriting a Parquet folder while reading it empties it.
 """
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def input_locations(df: DataFrame) -> list:
     the prefix check), so a target inside that folder is refused too.
     """
     out = set()
-    for f in df.inputFiles():
+    for f in map(unquote, df.inputFiles()):
         out.add(f)
         name = os.path.basename(f)
         if name.startswith("part-"):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import (
+    floor_div,
     month_start_utc,
     ratio_half_up,
     utc_year,
@@ -160,7 +161,7 @@ def rating_histogram(ratings: DataFrame, bins: int = 10) -> DataFrame:
 
     def bin_of(x):
         off = x["rating"].cast("long") - F.col("lo").cast("long")
-        exact = F.floor((off * bins).cast("decimal(38,0)") / span.cast("decimal(38,0)")).cast("long")
+        exact = floor_div(off * bins, span)
         return F.when(same, F.lit(bins // 2)).otherwise(F.least(exact, F.lit(bins - 1)))
 
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators import changes, layout, quality, report
 from reelstats.sources import dump, tables
-from reelstats.workspace import job_dir, source_key, total_bytes
+from reelstats.workspace import exists, fingerprint, job_dir, source_key, total_bytes
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -26,7 +26,9 @@ def persist_liked_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_ratings_path(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, "ratings_by_user", source_key(data_dir))
+    """Where the copy of the ratings as they are now belongs; changed ratings get another folder."""
+    version = fingerprint(spark, tables.table_path(data_dir, "ratings"))
+    return job_dir(spark, "ratings_by_user", source_key(data_dir), version)
 
 
 def cluster_ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +38,10 @@ def cluster_ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_ratings_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User 255's ratings read from the user-clustered copy (written first if missing)."""
+    """User 255's ratings read from the user-clustered copy (written first if missing or outdated)."""
     path = clustered_ratings_path(spark, data_dir)
-    cluster_ratings_by_user(spark, data_dir)
+    if not exists(spark, os.path.join(path, "_SUCCESS")):
+        cluster_ratings_by_user(spark, data_dir)
     return layout.user_ratings_clustered(spark, path, 255)
 
 

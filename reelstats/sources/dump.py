@@ -27,9 +27,9 @@ SELECT file_name, row_num, CAST(u AS BIGINT) AS user_id, CAST(m AS BIGINT) AS mo
 FROM v WHERE u_ok AND m_ok AND r_ok AND a_ok"""
 
 _SPACES = " \t"
-_ID = r"^[0-9]{1,18}$"
-_DIGITS = r"^[0-9]+$"
-_TIME = r"^([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_ID = r"^[0-9]{1,18}\z"
+_DIGITS = r"^[0-9]+\z"
+_TIME = r"^([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _clean(c: Column) -> Column:

@@ -28,8 +28,11 @@ def cast_strict(df: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(src)
             continue
         cast = src.try_cast(field.dataType)
+        inexact = cast.isNull()
+        if isinstance(df.schema[field.name].dataType, T.NumericType):
+            inexact = inexact | (cast.cast(df.schema[field.name].dataType) != src)
         checked = F.when(
-            src.isNotNull() & cast.isNull(),
+            src.isNotNull() & inexact,
             F.raise_error(F.lit(f"value of {field.name} cannot be cast to {field.dataType.simpleString()}")),
         ).otherwise(cast)
         cols.append(checked.cast(field.dataType).alias(field.name))

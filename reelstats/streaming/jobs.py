@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats import schemas
-from reelstats.functions import genre_tokens, liked, ratio_half_up
+from reelstats.functions import genre_tokens, liked, ratio_half_up, utc_date
 from reelstats.operators import changes
 from reelstats.operators.topk import top_k_per_group
 from reelstats.schemas import RATING_COLUMNS
@@ -322,7 +322,7 @@ def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, chec
     daily = (
         counted.groupBy(F.window("event_time", "1 day").alias("w"), "movie_id")
         .agg(F.count(F.lit(1)).alias("n_events"), F.max("received_at").alias("last_received"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "movie_id", "n_events", "last_received")
+        .select(utc_date(F.unix_seconds(F.col("w.start"))).alias("day"), "movie_id", "n_events", "last_received")
     )
     root = os.path.join(out_dir, "counts")
     published = os.path.join(out_dir, "published")

@@ -9,6 +9,7 @@ register it as the checkpoint directory.
 import hashlib
 import os
 import tempfile
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         path = tempfile.mkdtemp(prefix="reelstats-")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -57,6 +60,9 @@ def normalise(path: str) -> str:
 def overlaps(a: str, b: str) -> bool:
     """True when one path is, contains or lies inside the other."""
     na, nb = normalise(a), normalise(b)
+    if is_local_path(na) != is_local_path(nb):
+        # one of them leaves the file system to the cluster's default
+        na, nb = (urlsplit(p).path if "://" in p else p for p in (na, nb))
     return na == nb or na.startswith(nb + "/") or nb.startswith(na + "/")
 
 
@@ -85,6 +91,15 @@ def list_names(spark: SparkSession, path: str) -> list:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes whenever the files under ``path`` do: their size and latest change."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return "missing"
+    files = fs.listStatus(p)
+    return f"{total_bytes(spark, path)}-{max([f.getModificationTime() for f in files], default=0)}"
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under ``path`` (a file or a folder), 0 when it is missing."""
     fs, p = _fs_path(spark, path)
