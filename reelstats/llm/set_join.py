@@ -84,6 +84,21 @@ def fewest_shared(size: int) -> int:
     return 1 + size * SHARED_PERCENT // 100
 
 
+def enough_overlap(percent: int, n: str, least: str, most: str) -> str:
+    """SQL condition that ``overlap`` allows a set of n tokens to be similar to one of ``least`` to ``most`` tokens.
+
+    Similar sets with x and y tokens share p / (1 + p) (x + y) of them, so few
+    are missing from either set's first tokens, and the rest of these are in
+    both lists. Sizes close to each other ask for more than ``fewest_shared``.
+    """
+    p = percent / 100
+    both, front = p / (1 + p), p - SHARED_PERCENT / percent
+    return (
+        f"100 * overlap > {SHARED_PERCENT} * {n} AND "
+        f"overlap + 1.1D > least({both}D * ({n} + {least}) - {front}D * {n}, {both}D * ({n} + {most}) - {front}D * {most})"
+    )
+
+
 def _sketches(docs: DataFrame, percent: int) -> DataFrame:
     """doc_id, n (set size), digest (equal for equal sets), hashes, bits, and the set's first tokens.
 
@@ -172,22 +187,41 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # the token-group matrix, and the groups that hold enough of a document's tokens
     members = equal.select("doc_id", "n").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = members.withColumn("component", F.coalesce("component", "doc_id"))
-    parts = members.groupBy("component").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
-    members = tables.store(members.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).drop("parts"), "members")
+    sizes = members.groupBy("component").agg(F.count("*").alias("docs"))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("docs") / GROUP_SIZE))
+    members = tables.store(members.join(sizes, "component").withColumn("part", part), "members")
     group = ["component", "part"]
     placed = postings.join(members, "doc_id")
-    matrix = placed.groupBy("token", *group).agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    qualified = (
-        placed.select("doc_id", "token", "n", F.col("component").alias("own")).join(matrix, "token")
-        .filter(f"own <> component AND 100 * n >= {percent} * least AND 100 * most >= {percent} * n")
-        .groupBy("doc_id", "n", *group).agg(F.count("*").alias("overlap"))
-        .filter(f"100 * overlap > {SHARED_PERCENT} * n")
+    matrix = placed.groupBy("token", *group).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("docs").alias("docs"))
+    # of two components, the documents of the smaller one look for groups of the other
+    qualified = tables.store(
+        placed.select("doc_id", "token", "n", F.col("component").alias("own"), F.col("docs").alias("own_docs")).join(matrix, "token")
+        .filter(f"struct(own_docs, own) < struct(docs, component) AND 100 * n >= {percent} * least AND 100 * most >= {percent} * n")
+        .groupBy("doc_id", "n", "own", *group).agg(F.count("*").alias("overlap"), F.min("least").alias("least"), F.max("most").alias("most"))
+        .filter(enough_overlap(percent, "n", "least", "most")).drop("least", "most"),
+        "qualified-groups",
     )
-    pairs = (
-        qualified.select("doc_id", *group).join(members.select(F.col("doc_id").alias("other"), *group), group)
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+    def linked(groups: DataFrame) -> DataFrame:
+        """Links of documents with the members of the groups they open."""
+        pairs = (
+            groups.join(members.select(F.col("doc_id").alias("other"), F.col("n").alias("size"), *group), group)
+            .filter(f"100 * least(n, size) >= {percent} * greatest(n, size)").filter(enough_overlap(percent, "n", "size", "size"))
+            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+        )
+        return _similar(pairs, sketches, docs, percent)
+
+    # one link joins a document to a whole component, so its likeliest group comes first, and the others only if that had none
+    likeliest = qualified.groupBy("doc_id", "n", "component").agg(F.max(F.struct("overlap", "part")).alias("best")).select("doc_id", "n", "component", "best.*")
+    links = links.unionByName(linked(likeliest))
+    classes = connected_components(links)
+    class_of = lambda column: classes.select(F.col("node").alias(column), F.col("component").alias(f"{column}_class"))
+    apart = (
+        qualified.join(likeliest, ["doc_id", *group], "left_anti")
+        .join(class_of("own"), "own", "left").join(class_of("component"), "component", "left")
+        .filter("coalesce(own_class, own) <> coalesce(component_class, component)")
     )
-    links = links.unionByName(_similar(pairs, sketches, docs, percent))
+    links = links.unionByName(linked(apart))
     classes = connected_components(links)
     return (
         sketches.select("doc_id", "n", "digest")
