@@ -16,7 +16,7 @@ from reelstats.workspace import job_dir, source_key
 
 # Version of the stream definitions. Streaming state is only valid for the
 # query that wrote it, so a changed definition starts from a fresh folder.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
 
 
 def _dirs(spark: SparkSession, name: str, data_dir: str):

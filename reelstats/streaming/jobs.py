@@ -56,7 +56,11 @@ SELECT day, rank::INT AS rank, movie_id, n_events::BIGINT AS n_events FROM r WHE
 FEED_COLUMNS = [f.name for f in schemas.RATING_FEED.fields]
 
 
-def stream_source(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
+# Files read by one micro-batch, at most: about 128 GB of full-sized files.
+FILES_PER_BATCH = 1000
+
+
+def stream_source(spark: SparkSession, path: str, schema, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A streaming DataFrame over a Parquet folder, or over a single Parquet file.
 
     A single file is addressed through a glob that matches only that file,
@@ -244,20 +248,22 @@ def stream_running_rating_frequency(spark: SparkSession, source: str, out_dir: s
 def stream_genre_running_avg(
     spark: SparkSession, source: str, movies: DataFrame, out_dir: str, checkpoint: str
 ) -> DataFrame:
-    """Per genre token: running occurrences and mean, joining each rating to the catalogue."""
+    """Per genre token: running occurrences and mean, joining each movie's ratings to the catalogue.
+
+    The state holds one sum and count per movie. Only these meet the catalogue,
+    when a micro-batch publishes, so a popular movie costs no more than others.
+    """
     rows = stream_source(spark, source, schemas.RATINGS).where(
         F.col("rating").isNotNull() & F.col("movie_id").isNotNull()
     )
+    sums = rows.groupBy("movie_id").agg(F.sum("rating").cast("long").alias("s"), F.count(F.lit(1)).alias("n"))
     catalogue = movies.where(F.col("movie_id").isNotNull() & F.col("genre").isNotNull()).select("movie_id", "genre")
-    tokens = rows.join(catalogue, "movie_id").select(
-        F.explode(genre_tokens(F.col("genre"))).alias("genre"), "rating"
-    )
-    sums = tokens.groupBy("genre").agg(F.sum("rating").cast("long").alias("s"), F.count(F.lit(1)).alias("n"))
     table = os.path.join(out_dir, "genres")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "genre", (F.col("s") / F.col("n")).alias("avg_rating"), F.col("n").alias("n_ratings")
+        tokens = batch.join(catalogue, "movie_id").select(F.explode(genre_tokens(F.col("genre"))).alias("genre"), "s", "n")
+        tokens.groupBy("genre").agg(
+            (F.sum("s") / F.sum("n")).alias("avg_rating"), F.sum("n").alias("n_ratings")
         ).write.mode("overwrite").parquet(table)
 
     _run(sums.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
@@ -268,54 +274,76 @@ def _event_time():
     return F.timestamp_seconds(F.col("rating_timestamp"))
 
 
+def _closing(spark: SparkSession, out_dir: str, keys: list, length: int, summarise):
+    """A batch writer that keeps running counts and publishes each period once it can no longer change.
+
+    ``keys[0]`` is the start of a period of ``length`` seconds. An on-time event
+    is received at most a day after it happened, so once the feed, which arrives
+    in receipt order, has delivered an event received more than a day after a
+    period's end, no counted event for that period can follow.
+    """
+    root, published = os.path.join(out_dir, "counts"), os.path.join(out_dir, "published")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_part(batch, root, batch_id)
+        maybe_compact(spark, root, keys, batch_id)
+        counts = read_latest(spark, root, keys, upto=batch_id)
+        arrival_clock = F.unix_seconds(counts.agg(F.max("last_received")).scalar())
+        start = F.unix_seconds(F.col(keys[0])) if length < 86400 else F.unix_date(F.col(keys[0])).cast("long") * 86400
+        closed = counts.where(start + length + LATE_AFTER_SECONDS < arrival_clock)
+        if _has_batches(spark, published):
+            done = spark.read.parquet(published).where(F.col("batch_id") < batch_id).select(keys[0]).distinct()
+            closed = closed.join(done, keys[0], "left_anti")
+        summarise(closed).write.mode("overwrite").parquet(_batch_dir(published, batch_id))
+
+    return publish
+
+
 def stream_hourly_event_counts(spark: SparkSession, events: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Per UTC hour of event time: upserts, deletes and distinct users among on-time events.
 
-    Reads the de-duplicated event table. An on-time event is received at most
-    a day after its event time, so an hour is final once an event received
-    more than a day after the hour's end has been seen; the published rows
-    of such hours no longer change. No event-time watermark is used, because
-    the feed's event times are not ordered and a watermark would drop on-time
-    events; the state holds one small row per hour.
+    Reads the de-duplicated event table. The state holds one small row per
+    hour and user, and every hour is published once to the ``published`` table
+    when it is final. No event-time watermark is used, because the feed's event
+    times are not ordered and a watermark would drop on-time events. The
+    result after the whole feed covers the hours still open, too.
     """
-    feed = stream_source(spark, events, schemas.RATING_FEED, files_per_trigger=8)
+    feed = stream_source(spark, events, schemas.RATING_FEED)
     counted = feed.where(
         F.col("rating_timestamp").isNotNull() & F.col("op").isin("upsert", "delete") & ~_late(feed)
     ).withColumn("event_time", _event_time())
-    hourly = (
-        counted.groupBy(F.window("event_time", "1 hour").alias("w"))
+    per_user = (
+        counted.groupBy(F.window("event_time", "1 hour").alias("w"), "user_id")
         .agg(
             F.count(F.when(F.col("op") == "upsert", 1)).alias("n_upserts"),
             F.count(F.when(F.col("op") == "delete", 1)).alias("n_deletes"),
-            F.collect_set("user_id").alias("users"),
+            F.max("received_at").alias("last_received"),
         )
-        .select(F.col("w.start").alias("window_start"), "n_upserts", "n_deletes", F.size("users").cast("long").alias("n_users"))
+        .select(F.col("w.start").alias("window_start"), "user_id", "n_upserts", "n_deletes", "last_received")
     )
-    root = os.path.join(out_dir, "hours")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_part(batch, root, batch_id)
-        maybe_compact(spark, root, ["window_start"], batch_id)
+    def summarise(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start").agg(
+            F.sum("n_upserts").alias("n_upserts"), F.sum("n_deletes").alias("n_deletes"), F.count("user_id").alias("n_users")
+        )
 
-    _run(hourly.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    latest = read_latest(spark, root, ["window_start"])
+    keys = ["window_start", "user_id"]
+    _run(per_user.writeStream.outputMode("update").foreachBatch(_closing(spark, out_dir, keys, 3600, summarise)), checkpoint)
+    latest = read_latest(spark, os.path.join(out_dir, "counts"), keys)
     if latest is None:
         return spark.createDataFrame([], "window_start timestamp, n_upserts bigint, n_deletes bigint, n_users bigint")
-    return latest
+    return summarise(latest)
 
 
 def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, checkpoint: str, k: int = 3) -> DataFrame:
     """Per UTC day of event time, the ``k`` movies with the most on-time upserts.
 
-    Running counts per (day, movie) are kept in the aggregation state. After
-    each micro-batch the ranking of every day that can no longer change is
-    published once to the ``published`` table: an on-time event is received
-    at most a day after it happened, so once the feed, which arrives in
-    receipt order, has delivered an event received more than a day after the
-    day's end, no counted event for that day can follow. The result after the
-    whole feed ranks every day from the running counts.
+    Running counts per (day, movie) are kept in the aggregation state. The
+    ranking of every day is published once to the ``published`` table when it
+    can no longer change. The result after the whole feed ranks every day from
+    the running counts.
     """
-    feed = stream_source(spark, events, schemas.RATING_FEED, files_per_trigger=8)
+    feed = stream_source(spark, events, schemas.RATING_FEED)
     counted = feed.where(
         (F.col("op") == "upsert") & F.col("rating").isNotNull() & F.col("rating_timestamp").isNotNull() & ~_late(feed)
     ).withColumn("event_time", _event_time())
@@ -324,33 +352,15 @@ def stream_daily_top_movies(spark: SparkSession, events: str, out_dir: str, chec
         .agg(F.count(F.lit(1)).alias("n_events"), F.max("received_at").alias("last_received"))
         .select(utc_date(F.unix_seconds(F.col("w.start"))).alias("day"), "movie_id", "n_events", "last_received")
     )
-    root = os.path.join(out_dir, "counts")
-    published = os.path.join(out_dir, "published")
-
     def rank(counts: DataFrame) -> DataFrame:
         order = [F.col("n_events").desc(), F.col("movie_id").asc()]
         return top_k_per_group(counts, ["day"], order, k, salt_key="movie_id").select(
             "day", "rank", "movie_id", "n_events"
         )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_part(batch, root, batch_id)
-        maybe_compact(spark, root, ["day", "movie_id"], batch_id)
-        counts = read_latest(spark, root, ["day", "movie_id"], upto=batch_id)
-        arrival_clock = F.unix_seconds(counts.agg(F.max("last_received")).scalar())
-        done_before = published_days(batch_id)
-        closed = counts.where((F.unix_date(F.col("day")) + 2).cast("long") * 86400 < arrival_clock)
-        if done_before is not None:
-            closed = closed.join(done_before, "day", "left_anti")
-        rank(closed).write.mode("overwrite").parquet(_batch_dir(published, batch_id))
-
-    def published_days(batch_id: int):
-        if not _has_batches(spark, published):
-            return None
-        return spark.read.parquet(published).where(F.col("batch_id") < batch_id).select("day").distinct()
-
-    _run(daily.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
-    latest = read_latest(spark, root, ["day", "movie_id"])
+    keys = ["day", "movie_id"]
+    _run(daily.writeStream.outputMode("update").foreachBatch(_closing(spark, out_dir, keys, 86400, rank)), checkpoint)
+    latest = read_latest(spark, os.path.join(out_dir, "counts"), keys)
     if latest is None:
         return spark.createDataFrame([], "day date, rank int, movie_id bigint, n_events bigint")
     return rank(latest.drop("last_received"))

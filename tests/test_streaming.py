@@ -193,6 +193,9 @@ def test_hourly_counts_and_daily_top(spark, data_dir, work):
         days = published.select("day").distinct()
         assert published.count() > 0
         assert rows_of(published) == rows_of(want_daily.join(days, "day", "left_semi"))
+        final = spark.read.parquet(os.path.join(work, "h", "published")).drop("batch_id")
+        assert 0 < final.count() == final.select("window_start").distinct().count()
+        assert rows_of(final) == rows_of(want_hourly.join(final, "window_start", "left_semi"))
 
 
 def test_compaction_keeps_results(spark, data_dir, work, monkeypatch):
