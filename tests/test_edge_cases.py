@@ -238,3 +238,12 @@ def test_sessions_across_bucket_edges(spark):
     r = spark.createDataFrame([(9, 1, 5, t) for t in times] + [(None, 1, 5, 0), (9, 1, 5, None)], schemas.RATINGS)
     row = profiles.user_session_counts(r).collect()
     assert [tuple(x) for x in row] == [(9, 3, 6)]
+
+
+def test_validation_keeps_every_copy(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPIES", 2)
+    rows = [(1, 1, 5, 10)] * 5 + [(None, 1, 5, 10)] * 4 + [(2, 9, 5, 10)] * 3
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, rating_timestamp long")
+    movies = spark.createDataFrame([(1, "a", "x"), (1, "b", "x")], "movie_id long, title string, genre string")
+    got = quality.validate_ratings(ratings, movies).groupBy("reason").count().collect()
+    assert {r["reason"]: r["count"] for r in got} == {None: 1, "repeat": 4, "null_user": 4, "unknown_movie": 3}
