@@ -1,7 +1,7 @@
 """Cheap estimates with stated error bounds.
 
-Distinct counts use Spark's HyperLogLog++ sketches, merged map-side, so
-memory per group is fixed whatever the number of rows. Medians exploit the
+The count of all users uses Spark's HyperLogLog++ sketch, merged map-side, so
+its memory is fixed whatever the number of rows. Medians exploit the
 integer rating scale: rows reduce to counts per (movie, rating) and the
 median is read off cumulative counts, which is exact and needs no sort of
 the raw rows. The most-rated list is an exact count per movie (a partial
@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.topk import top_k
 
-# Relative standard deviation of the distinct-count sketches. 2% keeps a
-# single large count well inside a 5% error (4 KB per sketch); per-movie
-# counts also need to be within 1 below 20 raters, which takes the 1%
-# sketch (16 K registers, so small sets rarely collide).
+# Relative standard deviation of the distinct-count sketch: 2% keeps a count
+# well inside a 5% error (4 KB).
 DISTINCT_RSD = 0.02
-PER_GROUP_RSD = 0.01
 
 APPROX_MEDIAN_RATING_PER_MOVIE_SQL = """WITH x AS (
   SELECT movie_id, rating, row_number() OVER (PARTITION BY movie_id ORDER BY rating) AS pos,
@@ -35,13 +32,15 @@ def approx_user_count(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFram
     return ratings.agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("n_users_est"))
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = PER_GROUP_RSD) -> DataFrame:
-    """Per non-NULL movie id, estimated distinct users among its rows."""
-    return (
-        ratings.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("n_users_est"))
-    )
+def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
+    """Per non-NULL movie id, distinct users among its rows.
+
+    Most movies have few raters, for which a sketch each costs more than
+    counting: pairs are reduced before the shuffle and spread over all tasks.
+    """
+    pairs = ratings.where(F.col("movie_id").isNotNull()).select("movie_id", "user_id").distinct()
+    # Regrouping by movie starts with partial counts, so a popular movie is no burden.
+    return pairs.groupBy("movie_id").agg(F.count("user_id").alias("n_users_est"))
 
 
 def approx_median_rating_per_movie(ratings: DataFrame, min_ratings: int = 6) -> DataFrame:

@@ -252,12 +252,13 @@ def preview_ratings(ratings: DataFrame, n: int = 10) -> DataFrame:
 
 
 def sampled_rating_frequency(ratings: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Rating percentages estimated from a Bernoulli sample of the rows.
+    """Rating percentages estimated from a Bernoulli sample of the rows of a stored table.
 
-    Each row is kept independently with probability ``fraction``; the same
-    seed over the same input partitions gives the same sample.
+    Each row is kept with probability ``fraction``, by a hash of its place in
+    its file and the seed, so the sample does not depend on how files are split.
     """
-    sample = ratings.select("rating").sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    sample = ratings.where(F.pmod(place, F.lit(1_000_000)) < F.lit(fraction * 1_000_000)).select("rating")
     counts = rating_counts(sample)
     total = counts.agg(F.sum("n")).scalar()
     return counts.select(
