@@ -1,12 +1,13 @@
 """Removal of repeated blocks of lines.
 
-A rolling hash over the last lines decides where a chunk ends, so the same
-lines are cut the same way wherever they stand, also when lines before them were
-added or removed. Chunks of several lines that occur more than once are compared
-byte by byte, and all but the first are removed. Single lines stay.
+Each pair of consecutive lines is looked up among all pairs before it, so that a
+block of two lines or more is found wherever it stands and whatever surrounds it.
+All but the first copy are removed. Single lines stay, and so does the first
+occurrence of every line. Empty lines are passed over.
 """
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -15,72 +16,73 @@ from pyspark.sql import functions as F
 
 from reelstats.llm import tables, words
 
-ROLLING_LINES = 2
-MEAN_LINES = 3
 SPANS = "array<struct<start long, end long>>"
 _LINE_BYTES = np.arange(256) != 0x0A
 
 
-def find_chunks(docs: DataFrame, rolling: int = ROLLING_LINES, mean: int = MEAN_LINES) -> DataFrame:
-    """Chunks of two or more lines of the column ``text``: doc_id, key, start, end (in bytes)."""
+def find_pairs(docs: DataFrame) -> DataFrame:
+    """Pairs of consecutive lines of the column ``text``: doc_id, digest, start, end (in bytes), again.
 
-    def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``again`` tells that the same text has the pair further up, without a line in common.
+    """
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in words.text_blocks(batches):
             lines = words.find_words(texts, _LINE_BYTES)
-            row = lines.row
-            number = np.arange(len(row)) - lines.first[row]
-            recent = np.zeros(len(row), np.uint64)
-            for back in range(rolling):
-                before = np.where(number >= back, np.roll(lines.key, back), 0).astype(np.uint64)
-                recent += before * np.uint64(2 * back + 3)
-            last = words.mix(recent) % np.uint64(mean) == 0
-            last[lines.first[1:][lines.counts > 0] - 1] = True
-            stop = np.flatnonzero(last)
-            start = np.concatenate([[0], stop[:-1] + 1]) if len(stop) else stop
-            some = stop > start
-            start, stop = start[some], stop[some]
-            key = np.zeros(len(start), np.uint64)
-            length = stop - start + 1
-            if len(start):
-                within = np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
-                value = words.mix(words.gather(lines.key, start, length) + within.astype(np.uint64))
-                key = np.add.reduceat(value, np.cumsum(length) - length)
-            origin = texts.offsets[row[start]]
+            spelled = words.spell(texts, lines, np.arange(len(lines.start)))
+            digests, again = [], []
+            for low, high in zip(lines.first[:-1].tolist(), lines.first[1:].tolist(), strict=True):
+                seen: dict[bytes, int] = {}
+                for i in range(low, high - 1):
+                    digest = blake2b(spelled[i] + b"\n" + spelled[i + 1], digest_size=16).digest()
+                    digests.append(digest)
+                    again.append(seen.setdefault(digest, i) < i - 1)
+            opens = np.flatnonzero(lines.row[1:] == lines.row[:-1])
+            row = lines.row[opens]
             yield pa.record_batch({
-                "doc_id": texts.rows["doc_id"].take(pa.array(row[start])),
-                "key": words.signed(key),
-                "start": lines.start[start] - origin,
-                "end": lines.end[stop] - origin,
+                "doc_id": texts.rows["doc_id"].take(pa.array(row)),
+                "digest": pa.array(digests, pa.binary()),
+                "start": lines.start[opens] - texts.offsets[row],
+                "end": lines.end[opens + 1] - texts.offsets[row],
+                "again": pa.array(again, pa.bool_()),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(chunked, "doc_id long, key long, start long, end long")
+    return docs.select("doc_id", "text").mapInArrow(paired, "doc_id long, digest binary, start long, end long, again boolean")
+
+
+def _joined(pairs: DataFrame) -> DataFrame:
+    """Overlapping spans of each row made one."""
 
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            joined = []
+            for spans in batch["spans"].to_pylist():
+                joined.append([])
+                for span in spans:
+                    if joined[-1] and span["start"] < joined[-1][-1]["end"]:
+                        joined[-1][-1]["end"] = span["end"]
+                    else:
+                        joined[-1].append(span)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(joined, batch["spans"].type)})
 
-def repeated_chunks(docs: DataFrame, rolling: int = ROLLING_LINES, mean: int = MEAN_LINES) -> DataFrame:
-    """Chunks that occurred before, in a smaller doc_id or earlier in the same text: doc_id, spans (in bytes).
+    return pairs.mapInArrow(join, f"doc_id long, spans {SPANS}")
+
+
+def repeated_chunks(docs: DataFrame) -> DataFrame:
+    """Blocks of lines that occurred before, in a smaller doc_id or earlier in the same text: doc_id, spans (in bytes).
 
     Documents without any, among them null and empty ones, have no row, nor do
     documents without an id.
     """
-    docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
-    chunks = tables.store(find_chunks(docs, rolling, mean), "line-chunks")
-    often = chunks.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    places = chunks.join(often, "key").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("places"))
-    content = tables.store(
-        docs.join(places, "doc_id")
-        .select("doc_id", F.col("text").cast("binary").alias("text"), F.explode("places").alias("at"))
-        .select("doc_id", "at.start", "at.end", F.expr("substring(text, CAST(at.start AS INT) + 1, CAST(at.end - at.start AS INT))").alias("chunk")),
-        "repeated-chunks",
-    )
-    by_text = content.groupBy("chunk", "doc_id").agg(F.min("start").alias("start"))
-    first = by_text.groupBy("chunk").agg(F.min("doc_id").alias("first_id"))
-    within = by_text.select("chunk", "doc_id", F.col("start").alias("first_start"))
-    return (
-        content.join(first, "chunk").join(within, ["chunk", "doc_id"])
-        .filter("doc_id > first_id OR start > first_start")
+    pairs = tables.store(find_pairs(docs.filter("doc_id IS NOT NULL")), "line-pairs")
+    first = pairs.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
+    elsewhere = pairs.filter("NOT again").join(first, "digest").filter("doc_id > first_id")
+    spans = (
+        elsewhere.select("doc_id", "start", "end").unionByName(pairs.filter("again").select("doc_id", "start", "end"))
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
+    return _joined(spans)
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
