@@ -5,7 +5,9 @@ hash among the shorter runs of words in it. Equal windows have equal
 minimisers, and neighbouring windows mostly share one, so each stretch of
 windows with one minimiser travels as one packed string of word keys to the
 minimiser's bucket. There the windows are sorted, which puts equal ones side by
-side. Stretches whose minimiser stands in one document only never travel.
+side. Stretches whose minimiser stands in one document only never travel. A
+minimiser with very many windows, such as a common phrase, would not fit into one
+task: its windows are grouped by their own keys instead.
 """
 
 from collections.abc import Iterator
@@ -19,6 +21,8 @@ from reelstats.llm import tables, words
 
 WINDOW = 50
 RUN = 10
+CROWDED = 200_000
+"""Windows of one minimiser, at most, that are sorted in one task."""
 SPAN = "struct<start long, end long>"
 
 
@@ -126,7 +130,33 @@ def _sorted_windows(strings: DataFrame, window: int) -> DataFrame:
     return strings.select("minimiser", "content", "first").mapInArrow(judged, "minimiser long, content binary, first long, seen array<long>")
 
 
-def repeated_passages(docs: DataFrame, window: int = WINDOW, run: int = RUN) -> DataFrame:
+def _grouped_windows(strings: DataFrame, window: int) -> DataFrame:
+    """The same as _sorted_windows, for any number of strings with one minimiser."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, 1000):
+                part = batch.slice(low, 1000)
+                keys = [words.window_keys(np.frombuffer(c.as_buffer(), np.uint64), window) for c in part["content"]]
+                size = np.array([len(k) for k in keys])
+                row = pa.array(np.repeat(np.arange(len(keys)), size))
+                yield pa.record_batch({
+                    **{name: part[name].take(row) for name in ("minimiser", "digest", "size", "first")},
+                    "key": words.signed(np.concatenate(keys)),
+                    "at": np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size),
+                })
+
+    named = strings.select("minimiser", F.xxhash64("content").alias("digest"), F.octet_length("content").alias("size"), "first", "content")
+    windows = named.mapInArrow(expand, "minimiser long, digest long, size int, first long, key long, at long")
+    least = windows.groupBy("key").agg(F.min("first").alias("least"))
+    return (
+        windows.join(least, "key")
+        .groupBy("minimiser", "digest", "size", "first")
+        .agg(F.collect_list(F.when(F.col("least") < F.col("first"), F.col("at"))).alias("seen"))
+    )
+
+
+def repeated_passages(docs: DataFrame, window: int = WINDOW, run: int = RUN, crowded: int = CROWDED) -> DataFrame:
     """Word positions covered by windows that a document with a smaller doc_id has too: doc_id, spans.
 
     Words are parted by ASCII white space and compared as they are. Spans may
@@ -139,9 +169,12 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, run: int = RUN) ->
     shared = minimisers.groupBy("minimiser").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("minimiser")
     lists = minimisers.join(shared, "minimiser").groupBy("doc_id").agg(F.collect_set("minimiser").alias("shared"))
     packed = tables.store(_packed(docs.join(lists, "doc_id"), window, run).withColumn("digest", F.xxhash64("content")), "packed-windows")
-    strings = packed.groupBy("minimiser", "content").agg(F.min("doc_id").alias("first"))
-    judged = _sorted_windows(strings.repartition("minimiser").sortWithinPartitions("minimiser"), window)
+    # few enough to send to every task: each has more than ``crowded`` windows
+    common = F.broadcast(packed.groupBy("minimiser").agg(F.sum("windows").alias("n")).filter(F.col("n") > crowded).select("minimiser"))
+    strings = lambda how: packed.join(common, "minimiser", how).groupBy("minimiser", "content").agg(F.min("doc_id").alias("first"))
+    judged = _sorted_windows(strings("left_anti").repartition("minimiser").sortWithinPartitions("minimiser"), window)
     judged = judged.select("minimiser", F.xxhash64("content").alias("digest"), F.octet_length("content").alias("size"), "first", "seen")
+    judged = judged.unionByName(_grouped_windows(strings("left_semi"), window))
     places = packed.select("minimiser", "digest", F.octet_length("content").alias("size"), "doc_id", "start", "windows")
     whole = F.array(F.struct(F.col("start"), (F.col("start") + F.col("windows") + window - 1).alias("end")))
     single = F.transform("seen", lambda at: F.struct((F.col("start") + at).alias("start"), (F.col("start") + at + window).alias("end")))
