@@ -3,7 +3,7 @@
 Besides fixed patterns, every long string of the right characters is searched
 with a sliding window. The Shannon entropy of the window is kept up to date from
 the counts of its characters as one enters and one leaves. Windows above the
-limit of their character class are joined to spans, unless the string is on the
+limit of their character class are joined to spans, except for parts on the
 allow-list.
 """
 
@@ -22,7 +22,7 @@ from reelstats.llm import tables, words
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-KINDS = ("assign", "access", "hex", "random_hex", "random_base64")
+KINDS = ("assign", "access", "hex", "random_hex", "random_lower", "random_upper", "random_base64")
 
 #: Strings that look random but are no secrets: ids in the usual grouping, numbers, and placeholders.
 ALLOWED = (
@@ -43,6 +43,8 @@ class CharacterClass:
 
 CLASSES = (
     CharacterClass("random_hex", r"(?<![A-Za-z0-9])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{20,}(?![A-Za-z0-9])", 20, 2.9),
+    CharacterClass("random_lower", r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[a-z0-9]{20,}(?![A-Za-z0-9])", 20, 3.4),
+    CharacterClass("random_upper", r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[A-Z0-9]{20,}(?![A-Za-z0-9])", 20, 3.3),
     CharacterClass("random_base64", r"(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]{20,}", 20, 3.8),
 )
 
@@ -69,6 +71,17 @@ def random_spans(text: str, window: int, least: float) -> list[tuple[int, int]]:
     return spans
 
 
+def not_allowed(candidate: str, allowed: re.Pattern) -> Iterator[tuple[int, str]]:
+    """What is left of a string without its allowed parts, each with its place. "=" parts a name from its value."""
+    start = at = 0
+    for part in candidate.split("="):
+        if allowed.fullmatch(part):
+            yield start, candidate[start : max(start, at - 1)]
+            start = at + len(part) + 1
+        at += len(part) + 1
+    yield start, candidate[start:]
+
+
 def find_secrets(text: str, classes: tuple[CharacterClass, ...] = CLASSES, allowed: re.Pattern = re.compile("|".join(ALLOWED))) -> list[tuple[str, int, int]]:
     """All spans of one text as (kind, start, end) in code points, by start and then kind."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -76,8 +89,8 @@ def find_secrets(text: str, classes: tuple[CharacterClass, ...] = CLASSES, allow
     found += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= 24]
     for kind in classes:
         for m in re.finditer(kind.pattern, text):
-            if not allowed.fullmatch(m[0]):
-                found += [(kind.kind, m.start() + a, m.start() + b) for a, b in random_spans(m[0], kind.window, kind.least_entropy)]
+            for at, part in not_allowed(m[0], allowed):
+                found += [(kind.kind, m.start() + at + a, m.start() + at + b) for a, b in random_spans(part, kind.window, kind.least_entropy)]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
