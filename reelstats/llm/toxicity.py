@@ -133,11 +133,16 @@ SCALE = 30.0
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Model:
-    """Fit the model to a sample of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1."""
+    """Fit the model to a sample of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
+
+    The sample is drawn among texts that are short enough. If that leaves out a
+    class that the labelled texts have, the model can't be fitted: ValueError.
+    """
     marked = labels.filter("toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    marked = tables.store(marked.join(docs.filter("text IS NOT NULL").select("doc_id", F.length("text").alias("size")), "doc_id"), "labelled-texts")
     sizes = {row["toxic"]: row["count"] for row in marked.groupBy("toxic").count().collect()}
     some = [
-        marked.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        marked.filter((F.col("toxic") == kind) & (F.col("size") <= settings.longest)).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         for kind, most in enumerate((settings.clean, settings.toxic))
     ]
     chosen = F.broadcast(some[0].unionByName(some[1]))
@@ -155,6 +160,8 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
         .join(chosen, "doc_id").select("text", F.col("toxic").cast("int")).mapInArrow(extract, schema).toArrow()
     )
     marks = rows["toxic"].to_numpy().astype(np.int64)
+    if len(sizes) > len(set(marks)):
+        raise ValueError(f"every labelled text of a class is longer than {settings.longest} characters")
     if len(set(marks)) < 2:
         return Model(np.zeros(settings.buckets), 30.0 if len(marks) and marks[0] else -30.0, settings)
     unpack = lambda name: [x for chunk in rows[name].chunks for x in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths().to_numpy())[:-1])]
