@@ -13,7 +13,7 @@ def table(spark, vectors):
 
 
 def exact(vectors):
-    x = np.floor(64 * np.array(vectors, float)).astype(object) + 1_000_000
+    x = np.floor(64 * np.array(vectors, float)).astype(int).astype(object) + 1_000_000
     distinct = [list(v) for v in dict.fromkeys(map(tuple, x.tolist()))]
     n, sums = len(distinct), [sum(c) for c in zip(*distinct)]
     deviation = [sum((n * int(c) - s) ** 2 for c, s in zip(v, sums)) for v in x.tolist()]
