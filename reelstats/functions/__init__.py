@@ -9,6 +9,7 @@ from reelstats.functions.columns import (
     month_start_utc,
     ratio_half_up,
     release_year,
+    strip_white_space,
     utc_date,
     utc_year,
     valid_unix_seconds,
@@ -23,6 +24,7 @@ __all__ = [
     "month_start_utc",
     "ratio_half_up",
     "release_year",
+    "strip_white_space",
     "utc_date",
     "utc_year",
     "valid_unix_seconds",

@@ -92,3 +92,12 @@ def release_year(title: Column) -> Column:
         stripped.rlike(r"\([0-9]{4}\)\z"),
         F.regexp_extract(stripped, r"\(([0-9]{4})\)\z", 1).cast("int"),
     )
+
+
+# Unicode white space, as a regular expression for one character.
+WHITE_SPACE = r"\p{IsWhite_Space}"
+
+
+def strip_white_space(text: Column) -> Column:
+    """Text without Unicode white space at either end."""
+    return F.regexp_replace(text, rf"\A{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")

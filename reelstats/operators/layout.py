@@ -5,7 +5,6 @@ the input's location is refused before anything is written, because
 overwriting a Parquet folder while reading it empties it.
 """
 
-import os
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,19 +27,14 @@ def refuse_overlap(target: str, sources: list) -> None:
 
 
 def input_locations(df: DataFrame) -> list:
-    """Files and table folders a DataFrame reads from.
-
-    A file written as a part of a folder table stands for its whole folder
-    (and any partition folders above it up to the table root are covered by
-    the prefix check), so a target inside that folder is refused too.
-    """
-    out = set()
-    for f in map(unquote, df.inputFiles()):
-        out.add(f)
-        name = os.path.basename(f)
-        if name.startswith("part-"):
-            out.add(os.path.dirname(f))
-    return sorted(out)
+    """The tables that a DataFrame reads, as the paths given to the reader, and their files."""
+    found = set(map(unquote, df.inputFiles()))
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            found.update(roots.apply(i).toString() for i in range(roots.size()))
+    return sorted(found)
 
 
 def persist_liked(ratings: DataFrame, target: str) -> DataFrame:

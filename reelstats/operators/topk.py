@@ -50,3 +50,22 @@ def top_k(df: DataFrame, order_cols: list, k: int, rank_col: str | None = None)
     # At most k rows reach this window, so a single partition is fine.
     w = Window.orderBy(*order)
     return best.withColumn(rank_col, (F.row_number().over(w) - 1).cast("int"))
+
+
+def number_in_order(df: DataFrame, order_cols: list, path: str, column: str) -> DataFrame:
+    """``df`` stored at ``path`` and numbered from 0 in ``order_cols``, without sorting it in one task.
+
+    Tasks sort consecutive ranges of rows and number their own; the sizes of
+    the ranges before give each its start. ``order_cols`` must give a total order.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).withColumns(
+        {"_part": F.spark_partition_id(), "_place": place}
+    ).write.mode("overwrite").parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    # One row per range, so this window over all of them stays small.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
+    )
+    return stored.join(starts, "_part").select(*df.columns, (F.col("_start") + F.col("_place")).alias(column))

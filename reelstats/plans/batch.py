@@ -9,7 +9,7 @@ results, at least six ratings.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import approx, changes, enrich, genres, profile, profiles, quality, rankings
+from reelstats.operators import approx, audience, changes, enrich, genres, manipulation, profile, profiles, quality, rankings
 from reelstats.sources import tables
 
 
@@ -246,3 +246,11 @@ def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.user_session_counts(tables.scan_ratings(spark, data_dir))
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.user_retention_cohorts(tables.scan_ratings(spark, data_dir))
+
+
+def movie_rating_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manipulation.movie_rating_surges(tables.scan_ratings(spark, data_dir))

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import changes, layout, quality, report
+from reelstats.operators import adjusted, catalogue, changes, facts, layout, manipulation, profiles, quality, report, sharing
 from reelstats.sources import dump, tables
 from reelstats.workspace import exists, fingerprint, job_dir, source_key, total_bytes
 
@@ -98,3 +98,58 @@ def movie_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.scan_movies(spark, data_dir), tables.scan_movie_updates(spark, data_dir)
     )
     return _write(history, job_dir(spark, "movie_history", source_key(data_dir)))
+
+
+def rating_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings with the title and genre that each movie had when it was rated, stored."""
+    facted = facts.rating_fact_table(merge_rating_feed(spark, data_dir), movie_catalog_history(spark, data_dir))
+    return _write(facted, job_dir(spark, "rating_facts", source_key(data_dir)))
+
+
+def ratings_change_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in the current ratings during 2024, stored for other systems to load."""
+    changed = changes.ratings_change_export(tables.scan_ratings(spark, data_dir), tables.scan_rating_feed(spark, data_dir))
+    return _write(changed, job_dir(spark, "rating_changes", source_key(data_dir)))
+
+
+def pseudonymised_ratings(spark: SparkSession, data_dir: str, key: bytes) -> DataFrame:
+    """Ratings to be shared, with codes for users that only the holder of ``key`` can trace, stored."""
+    shared = sharing.pseudonymised_ratings(tables.scan_ratings(spark, data_dir), key)
+    return _write(shared, job_dir(spark, "shared_ratings", source_key(data_dir)))
+
+
+def erase_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, feed and raw exports stored without users 1 to 1000, and how many rows went."""
+    named = {
+        "ratings": tables.scan_ratings(spark, data_dir),
+        "rating_feed": tables.scan_rating_feed(spark, data_dir),
+        "rating_dump": tables.scan_rating_dump(spark, data_dir),
+    }
+    return sharing.erase_user_data(named, profiles.user_id_range(spark, 1, 1000), job_dir(spark, "erased", source_key(data_dir)))
+
+
+def tidy_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current catalogue with names, release years and genre lists, stored."""
+    tidy = catalogue.tidy_catalogue(upsert_movie_updates(spark, data_dir))
+    return _write(tidy, job_dir(spark, "tidy_catalogue", source_key(data_dir)))
+
+
+def movie_page_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the movie pages, from the snapshot, the exports, the feed and the current catalogue, stored."""
+    base = job_dir(spark, "movie_pages", source_key(data_dir))
+    ratings = tables.scan_ratings(spark, data_dir)
+    snapshot = ratings.unionByName(ingest_rating_dump(spark, data_dir).select(*ratings.columns))
+    current = _write(changes.merge_rating_feed(snapshot, tables.scan_rating_feed(spark, data_dir)), os.path.join(base, "ratings"))
+    pages = catalogue.movie_page_table(upsert_movie_updates(spark, data_dir), current, os.path.join(base, "unranked"))
+    return _write(pages, os.path.join(base, "pages"))
+
+
+def rater_adjusted_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie scores that allow for how generous their raters are."""
+    folder = job_dir(spark, "adjusted_scores", source_key(data_dir))
+    return adjusted.rater_adjusted_movie_scores(tables.scan_ratings(spark, data_dir), tables.scan_movies(spark, data_dir), folder)
+
+
+def lockstep_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users who keep giving the same movies the same score within a day."""
+    return manipulation.lockstep_user_pairs(tables.scan_ratings(spark, data_dir), job_dir(spark, "lockstep", source_key(data_dir)))

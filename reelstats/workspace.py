@@ -57,13 +57,27 @@ def normalise(path: str) -> str:
     return p.rstrip("/")
 
 
+# File systems whose one name for a host may stand for another: a name service for its server, or none for the default.
+_ONE_STORE = ("hdfs", "viewfs", "webhdfs", "swebhdfs")
+
+
+def _may_share_store(a: str, b: str) -> bool:
+    """Whether two addresses can lie in one store. Paths without a scheme belong to the cluster's default one."""
+    (scheme_a, host_a), (scheme_b, host_b) = ((u.scheme.lower(), u.netloc) for u in map(urlsplit, (a, b)))
+    if not scheme_a or not scheme_b:
+        return True
+    if scheme_a in _ONE_STORE and scheme_b in _ONE_STORE:
+        return True
+    # Stores such as S3 have several schemes for the same buckets: s3, s3a, s3n.
+    return scheme_a[:2] == scheme_b[:2] and (host_a == host_b or not host_a or not host_b)
+
+
 def overlaps(a: str, b: str) -> bool:
-    """True when one path is, contains or lies inside the other."""
-    na, nb = normalise(a), normalise(b)
-    if is_local_path(na) != is_local_path(nb):
-        # one of them leaves the file system to the cluster's default
-        na, nb = (urlsplit(p).path if "://" in p else p for p in (na, nb))
-    return na == nb or na.startswith(nb + "/") or nb.startswith(na + "/")
+    """True when one path is, contains or lies inside the other, or may do so under another name of its store."""
+    if not _may_share_store(a, b):
+        return False
+    a, b = (urlsplit(p).path.rstrip("/") if "://" in p and not is_local_path(p) else normalise(p) for p in (a, b))
+    return a == b or a.startswith(b + "/") or b.startswith(a + "/")
 
 
 def _fs_path(spark: SparkSession, path: str):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.functions import ratio_half_up
 from reelstats.operators import enrich, genres, layout, profile, quality, rankings
+from reelstats.workspace import overlaps
 
 # Made-up catalogue and ratings for the test, built to hit each awkward case.
 MOVIES = [
@@ -213,6 +214,42 @@ def test_writers_refuse_their_input(spark, tables):
         shutil.rmtree(folder)
 
 
+def test_writers_refuse_folders_of_files_with_any_name(spark, tables, tmp_path):
+    _, r = tables
+    r.coalesce(1).write.parquet(str(tmp_path / "written"))
+    source = tmp_path / "day=1" / "ratings"
+    source.mkdir(parents=True)
+    file = next((tmp_path / "written").glob("part-*.parquet"))
+    (source / "export-1.parquet").write_bytes(file.read_bytes())
+    stored = spark.read.parquet(str(source))
+    for target in (source, source / "liked", tmp_path / "day=1"):
+        with pytest.raises(ValueError):
+            layout.persist_liked(stored, str(target))
+    assert stored.count() == len(RATINGS)
+    assert layout.persist_liked(stored, str(tmp_path / "day=1" / "liked")).count() == len(RATINGS)
+
+
+@pytest.mark.parametrize("a, b, same", [
+    ("hdfs:///data/ratings", "hdfs://nn:8020/data/ratings/part-0.parquet", True),
+    ("hdfs://service/data", "hdfs://nn:8020/data/ratings", True),
+    ("/data/ratings", "hdfs://nn:8020/data/ratings/year=2020", True),
+    ("s3a://bucket/ratings", "s3://bucket/ratings/x", True),
+    ("s3a://bucket/ratings", "s3a://other/ratings", False),
+    ("hdfs:///data/ratings", "hdfs://nn:8020/data/ratings_liked", False),
+    ("file:///data/ratings", "hdfs://nn:8020/data/ratings", False),
+    ("file:/data/ratings", "/data/ratings/x", True),
+])
+def test_paths_that_overlap(a, b, same):
+    assert overlaps(a, b) == overlaps(b, a) == same
+
+
+def test_preview_shows_ratings(spark, tables):
+    _, r = tables
+    shown = profile.preview_ratings(r)
+    assert shown.count() == 10
+    assert shown.exceptAll(r.select(*shown.columns)).isEmpty()
+
+
 def test_validation_reasons(spark, tables):
     m, r = tables
     reasons = {x["reason"]: x["count"] for x in quality.validate_ratings(r, m).groupBy("reason").count().collect()}
