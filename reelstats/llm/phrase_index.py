@@ -20,6 +20,10 @@ from reelstats.llm import tables, words
 
 WINDOW = 10
 QUERY_WORDS = 1_000_000
+#: Places of rarest words that are looked at together.
+PLACES_AT_ONCE = 1 << 16
+#: Rows of the index in a file, so that a task doesn't load many of them together.
+SEGMENTS_A_FILE = 8
 
 SEGMENTS = "doc_ids array<long>, first array<int>, terms binary, term_first binary, positions binary"
 
@@ -70,49 +74,60 @@ def phrases(items: list[tuple[int | None, str | None]], window: int = WINDOW) ->
 class Segment:
     """One row of the index, ready to search."""
 
-    def __init__(self, row: dict):
-        self.terms = np.frombuffer(row["terms"], np.uint64)
-        self.term_first = np.frombuffer(row["term_first"], np.int32).astype(np.int64)
-        positions = np.frombuffer(row["positions"], np.int32).astype(np.int64)
-        self.first = np.array(row["first"], np.int64)
+    def __init__(self, row: pa.RecordBatch):
+        read = lambda name, kind: np.frombuffer(row[name][0].as_buffer(), kind)
+        self.terms = read("terms", np.uint64)
+        self.term_first = read("term_first", np.int32).astype(np.int64)
+        positions = read("positions", np.int32)
+        self.doc_ids = row["doc_ids"].flatten()
+        self.first = row["first"].flatten().to_numpy().astype(np.int64)
         self.span = len(positions) + 1
         #: Positions of all terms in one sorted array: term number times span, plus position.
-        self.places = np.repeat(np.arange(len(self.terms)), np.diff(self.term_first)) * self.span + positions
-
-    def candidates(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Windows whose words all occur: their rows, words from the rarest on, and each place of the rarest."""
-        term = np.searchsorted(self.terms, keys)
-        term[term == len(self.terms)] = 0
-        rows = np.flatnonzero((self.terms[term] == keys).all(1)) if len(self.terms) else np.empty(0, np.int64)
-        counts = np.diff(self.term_first)[term[rows]] if len(rows) else np.empty((0, keys.shape[1]), np.int64)
+        self.places = np.repeat(np.arange(len(self.terms)) * self.span, np.diff(self.term_first)) + positions
+
+    def candidates(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Windows whose words all occur: their rows, words from the rarest on, and each place of the rarest.
+
+        They come in portions with a bounded number of places, or one window that has more.
+        """
+        if not len(self.terms):
+            return
+        term = np.minimum(np.searchsorted(self.terms, keys), len(self.terms) - 1)
+        rows = np.flatnonzero((self.terms[term] == keys).all(1))
+        counts = np.diff(self.term_first)[term[rows]]
         order = np.argsort(counts, axis=1, kind="stable")
         term = np.take_along_axis(term[rows], order, 1)
         times = np.take_along_axis(counts, order, 1)[:, 0]
-        at = words.gather(self.places, self.term_first[term[:, 0]], times) % self.span if len(rows) else np.empty(0, np.int64)
-        of = np.repeat(np.arange(len(rows)), times)
-        return rows[of], term[of], order[of], at
+        ends = np.cumsum(times)
+        low = 0
+        while low < len(rows):
+            high = max(low + 1, int(np.searchsorted(ends, ends[low] - times[low] + PLACES_AT_ONCE, "right")))
+            part = slice(low, high)
+            of = np.repeat(np.arange(low, high), times[part])
+            yield rows[of], term[of], order[of], words.gather(self.places, self.term_first[term[part, 0]], times[part]) % self.span
+            low = high
 
     def has(self, term: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Whether each term stands anywhere from position ``low`` to ``high``."""
         at = np.searchsorted(self.places, term * self.span + low)
         return (at < len(self.places)) & (self.places[np.minimum(at, len(self.places) - 1)] <= term * self.span + high)
 
-    def find(self, keys: np.ndarray, near: int | None) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, keys: np.ndarray, near: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Matching rows of ``keys`` and where: the start of the phrase, or the place of its rarest word."""
-        row, term, order, at = self.candidates(keys)
         length = keys.shape[1]
-        doc = np.searchsorted(self.first, at, "right") - 1
-        low, high = self.first[doc], self.first[doc + 1] - 1
-        if near is None:
-            at = at - order[:, 0]
-            keep = (at >= low) & (at + length - 1 <= high)
-        else:
-            low, high = np.maximum(low, at - near), np.minimum(high, at + near)
-            keep = np.ones(len(at), bool)
-        for i in range(1, length):
-            row, term, order, at, low, high = (x[keep] for x in (row, term, order, at, low, high))
-            keep = self.has(term[:, i], at + order[:, i], at + order[:, i]) if near is None else self.has(term[:, i], low, high)
-        return row[keep], at[keep]
+        for row, term, order, at in self.candidates(keys):
+            doc = np.searchsorted(self.first, at, "right") - 1
+            low, high = self.first[doc], self.first[doc + 1] - 1
+            if near is None:
+                at = at - order[:, 0]
+                keep = (at >= low) & (at + length - 1 <= high)
+            else:
+                low, high = np.maximum(low, at - near), np.minimum(high, at + near)
+                keep = np.ones(len(at), bool)
+            for i in range(1, length):
+                row, term, order, at, low, high = (x[keep] for x in (row, term, order, at, low, high))
+                keep = self.has(term[:, i], at + order[:, i], at + order[:, i]) if near is None else self.has(term[:, i], low, high)
+            yield row[keep], at[keep]
 
 
 def search(index: DataFrame, queries: list[Phrases], near: int | None = None) -> DataFrame:
@@ -126,21 +141,19 @@ def search(index: DataFrame, queries: list[Phrases], near: int | None = None) ->
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                segment = Segment(row)
-                items, hits = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-                owners = [np.empty(0, np.int64)]
+                segment = Segment(batch.slice(i, 1))
+                items, hits, owners = ([np.empty(0, np.int64)] for _ in range(3))
                 for query in queries:
-                    found, at = segment.find(query.keys, near)
-                    items.append(query.items[found])
-                    owners.append(at)
-                    hits.append((at[:, None] + np.arange(query.keys.shape[1] if near is None else 1)).ravel())
+                    for found, at in segment.find(query.keys, near):
+                        items.append(query.items[found])
+                        owners.append(at)
+                        hits.append(np.unique(at[:, None] + np.arange(query.keys.shape[1] if near is None else 1)))
                 at, item, hit = np.concatenate(owners), np.concatenate(items), np.unique(np.concatenate(hits))
                 doc = np.searchsorted(segment.first, at, "right") - 1
                 hit_doc = np.searchsorted(segment.first, hit, "right") - 1
                 docs = np.unique(doc)
                 yield pa.record_batch({
-                    "doc_id": pa.array([row["doc_ids"][d] for d in docs], pa.int64()),
+                    "doc_id": segment.doc_ids.take(pa.array(docs)),
                     "items": pa.array([np.unique(item[doc == d]) for d in docs], pa.list_(pa.int64())),
                     "hits": pa.array([hit[hit_doc == d] - segment.first[d] for d in docs], pa.list_(pa.int64())),
                 })
@@ -169,11 +182,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, near: in
     count once, and an item without an id adds hits but no id. Rows without
     words have zero hits and an empty list.
     """
-    index = tables.store(build_index(docs), "phrase-index")
+    index = tables.store(build_index(docs), "phrase-index", SEGMENTS_A_FILE)
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_ids array<long>, hits array<long>")
     for block in item_blocks(items):
         known = docs.sparkSession.createDataFrame([(n, i) for n, (i, _) in enumerate(block)], "n long, item_id long")
-        part = search(index, phrases(block, window), near)
+        part = tables.store(search(index, phrases(block, window), near), "phrases-found")
         named = part.select("doc_id", F.explode("items").alias("n")).join(known, "n").groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids"))
         found = found.unionByName(part.join(named, "doc_id").select("doc_id", "item_ids", "hits"))
     found = found.groupBy("doc_id").agg(
