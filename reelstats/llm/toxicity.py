@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm import tables, words
@@ -24,8 +24,8 @@ class Settings:
     toxic: int = 1500
     clean: int = 2500
     """Labelled documents of either class, at most, that the model is fitted to."""
-    longest: int = 30_000
-    """Longer texts, in characters, are left out of the sample."""
+    characters: int = 20_000_000
+    """The sample of a class ends with the text that brings it to this length, so that it fits into one task."""
     buckets: int = 1 << 17
     sizes: tuple[int, ...] = (3, 4, 5)
     """Lengths of the n-grams in bytes. A word's edges count as a byte each."""
@@ -132,42 +132,55 @@ def fit(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, weigh
 SCALE = 30.0
 
 
+def sample(marked: DataFrame, settings: Settings) -> DataFrame:
+    """A bounded sample of each class of ``marked`` (doc_id, toxic, size), in an order that has nothing to do with the texts."""
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    some = [
+        marked.filter(F.col("toxic") == kind).orderBy(*order).limit(most)
+        for kind, most in enumerate((settings.clean, settings.toxic))
+    ]
+    before = Window.partitionBy("toxic").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum("size").over(before), F.lit(0))
+    return some[0].unionByName(some[1]).withColumn("before", total).filter(F.col("before") < settings.characters).select("doc_id", "toxic")
+
+
 def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Model:
     """Fit the model to a sample of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    The sample is drawn among texts that are short enough. If that leaves out a
-    class that the labelled texts have, the model can't be fitted: ValueError.
+    Long texts are as likely to be in the sample as others, and used whole. One
+    task trains on the sample, and only the weights come to the driver. Without
+    labelled texts of both classes, every text gets the class that there is, or 0.
     """
-    marked = labels.filter("toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    marked = labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     marked = tables.store(marked.join(docs.filter("text IS NOT NULL").select("doc_id", F.length("text").alias("size")), "doc_id"), "labelled-texts")
     sizes = {row["toxic"]: row["count"] for row in marked.groupBy("toxic").count().collect()}
-    some = [
-        marked.filter((F.col("toxic") == kind) & (F.col("size") <= settings.longest)).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        for kind, most in enumerate((settings.clean, settings.toxic))
-    ]
-    chosen = F.broadcast(some[0].unionByName(some[1]))
-    schema = "toxic int, bucket array<int>, share array<float>"
+    if len(sizes) < 2:
+        return Model(np.zeros(settings.buckets), 30.0 if 1 in sizes else -30.0, settings)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in words.text_blocks(batches):
             bucket, share = zip(*_features(texts, settings), strict=True)
             yield pa.record_batch({
-                "toxic": texts.rows["toxic"], "bucket": pa.array(bucket, pa.list_(pa.int32())), "share": pa.array(share, pa.list_(pa.float32()))
+                "doc_id": texts.rows["doc_id"], "toxic": texts.rows["toxic"],
+                "bucket": pa.array(bucket, pa.list_(pa.int32())), "share": pa.array(share, pa.list_(pa.float32())),
             })
 
-    rows = (
-        docs.select("doc_id", "text").filter(F.length("text") <= settings.longest)
-        .join(chosen, "doc_id").select("text", F.col("toxic").cast("int")).mapInArrow(extract, schema).toArrow()
-    )
-    marks = rows["toxic"].to_numpy().astype(np.int64)
-    if len(sizes) > len(set(marks)):
-        raise ValueError(f"every labelled text of a class is longer than {settings.longest} characters")
-    if len(set(marks)) < 2:
-        return Model(np.zeros(settings.buckets), 30.0 if len(marks) and marks[0] else -30.0, settings)
-    unpack = lambda name: [x for chunk in rows[name].chunks for x in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths().to_numpy())[:-1])]
-    taken = np.bincount(marks, minlength=2)
-    stands_for = np.array([sizes[0] / taken[0], sizes[1] / taken[1]])[marks]
-    return fit(list(zip(unpack("bucket"), unpack("share"), strict=True)), marks, stands_for, settings)
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, marks = [], []
+        for batch in batches:
+            marks += batch["toxic"].to_pylist()
+            ends = np.cumsum(batch["bucket"].value_lengths().to_numpy())[:-1]
+            features += zip(*(np.split(batch[name].flatten().to_numpy(), ends) for name in ("bucket", "share")), strict=True)
+        if marks:
+            marks = np.array(marks)
+            stands_for = np.array([sizes[0], sizes[1]]) / np.bincount(marks, minlength=2)
+            model = fit(features, marks, stands_for[marks], settings)
+            yield pa.record_batch({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample(marked, settings)), "doc_id").select("doc_id", "toxic", "text")
+    found = chosen.mapInArrow(extract, "doc_id long, toxic int, bucket array<int>, share array<float>")
+    row = found.repartition(1).sortWithinPartitions("doc_id", "toxic").mapInArrow(fitted, "weights binary, bias double").first()
+    return Model(np.frombuffer(row["weights"]), row["bias"], settings)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
