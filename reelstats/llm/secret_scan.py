@@ -45,7 +45,7 @@ CLASSES = (
     CharacterClass("random_hex", r"(?<![A-Za-z0-9])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{20,}(?![A-Za-z0-9])", 20, 2.9),
     CharacterClass("random_lower", r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9a-f]*[g-z])[a-z0-9]{20,}(?![A-Za-z0-9])", 20, 3.4),
     CharacterClass("random_upper", r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9A-F]*[G-Z])[A-Z0-9]{20,}(?![A-Za-z0-9])", 20, 3.3),
-    CharacterClass("random_base64", r"(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]{20,}", 20, 3.8),
+    CharacterClass("random_base64", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]{20,}", 20, 3.8),
 )
 
 
