@@ -95,9 +95,10 @@ def _languages(texts: words.Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lang.dictionary, code, words.mix(hashes + np.uint64(1))[code]
 
 
-def _packed(fingerprints: list[np.ndarray], bits: int, least: int) -> pa.RecordBatch:
-    """The buckets of fingerprints in order, without more than ``least`` of the same: a row for each part that has any."""
-    bucket = np.sort(np.concatenate([(x >> np.uint64(64 - bits)).astype(np.uint32) for x in fingerprints]))
+def _packed(buckets: list[np.ndarray], least: int) -> pa.RecordBatch:
+    """Numbers of buckets in order, without more than ``least`` of the same: a row for each part that has any."""
+    bucket = np.concatenate(buckets)
+    bucket.sort()
     bucket = np.concatenate([bucket[:least], bucket[least:][bucket[least:] != bucket[:-least]]])
     part = bucket // PART
     first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
@@ -114,13 +115,14 @@ def frequent_buckets(docs: DataFrame, bits: int, least: int = LEAST, width: int
         for texts in words.text_blocks(batches):
             salt = _languages(texts)[2]
             for run in runs(texts, spell=False):
-                held += [run.fingerprints(k, salt, width)[1] for k in range(1, LONGEST + 1)]
+                found = (run.fingerprints(k, salt, width)[1] for k in range(1, LONGEST + 1))
+                held += [(x >> np.uint64(64 - bits)).astype(np.uint32) for x in found]
                 size += sum(map(len, held[-LONGEST:]))
                 if size >= HELD:
-                    yield _packed(held, bits, least)
+                    yield _packed(held, least)
                     held, size = [], 0
         if size:
-            yield _packed(held, bits, least)
+            yield _packed(held, least)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, np.ndarray] = {}
