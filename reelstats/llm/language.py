@@ -21,9 +21,10 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 UNKNOWN = "und"
 SAMPLE = 2000
 """Labelled documents a language, at most, that the probabilities are counted in."""
-LONGEST_PIECE = 16
-LONGEST_WORD = 64
-SMOOTHING = 0.1
+UNSEEN = 0.01
+"""Share of the probability that all pieces get alike, seen in a language or not, and so do bytes that are no piece."""
+CELLS = 1 << 19
+"""Letters of words that are looked at together."""
 WORD_START = "▁"
 
 _byte = np.arange(256)
@@ -39,12 +40,16 @@ def clean(word: bytes) -> bytes:
     return b" " + letters.encode() if letters else b""
 
 
-def backward_keys(columns: np.ndarray) -> Iterator[np.ndarray]:
-    """Keys of the last byte of each row, the last two, and so on."""
-    key = np.zeros(len(columns), np.uint64)
-    for back in range(1, columns.shape[1] + 1):
-        key = (key + _VALUE[columns[:, -back]]) * np.uint64(0x9E3779B97F4A7C15)
-        yield words.mix(key)
+def following(key: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Keys of byte strings with one more byte in front."""
+    return (key + value) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def piece_key(piece: bytes) -> int:
+    key = np.zeros(1, np.uint64)
+    for byte in reversed(piece):
+        key = following(key, _VALUE[byte])
+    return int(words.mix(key)[0])
 
 
 @dataclass(frozen=True)
@@ -55,35 +60,69 @@ class Model:
     chances: np.ndarray
     """The probability of each piece (row) in each language (column); the last row is for other single bytes."""
 
+    longest: int
+    """Bytes of the longest piece."""
+
     def word_scores(self, cleaned: list[bytes]) -> np.ndarray:
         """Log probability of each word in each language, summed over its segmentations."""
-        parts = [(w[i : i + LONGEST_WORD], n) for n, w in enumerate(cleaned) for i in range(0, len(w), LONGEST_WORD)]
-        parts.sort(key=lambda part: -len(part[0]))
-        length = np.array([len(w) for w, _ in parts], np.int64)
         scores = np.zeros((len(cleaned), len(self.languages)))
-        if not parts:
-            return scores
-        letters = np.frombuffer(b"".join(w.ljust(length[0], b"\0") for w, _ in parts), np.uint8).reshape(len(parts), length[0])
-        # each byte is weighed up by a constant, so that long words don't vanish
-        boost = 64.0
-        forward = np.zeros((length[0] + 1, len(parts), len(self.languages)))
-        forward[0] = 1
-        for end in range(1, length[0] + 1):
-            n = np.searchsorted(-length, -end, "right")
-            for size, key in enumerate(backward_keys(letters[:n, max(0, end - LONGEST_PIECE) : end]), 1):
-                at = np.searchsorted(self.keys, key)
-                at[at == len(self.keys)] = 0
-                hit = self.keys[at] == key
-                if size == 1:
-                    at[~hit] = len(self.keys)
-                    forward[end, :n] += forward[end - 1, :n] * self.chances[at] * boost
-                elif hit.any():
-                    rows = np.flatnonzero(hit)
-                    forward[end, rows] += forward[end - size, rows] * self.chances[at[rows]] * boost**size
-        total = np.log(forward[length, np.arange(len(parts))]) - length[:, None] * np.log(boost)
-        np.add.at(scores, [n for _, n in parts], total)
+        order = sorted((i for i, w in enumerate(cleaned) if w), key=lambda i: -len(cleaned[i]))
+        low = 0
+        while low < len(order):
+            some = order[low : low + max(1, CELLS // len(cleaned[order[low]]))]
+            scores[some] = self._forward([cleaned[i] for i in some])
+            low += len(some)
         return scores
 
+    def _pieces(self, letters: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All places where pieces stand in words, by their end and then by word: end, word, bytes and number of the piece."""
+        found = []
+        key, value = np.zeros(letters.shape, np.uint64), _VALUE[letters]
+        for size in range(1, min(self.longest, letters.shape[1]) + 1):
+            key = following(key[:, size > 1 :], value[:, : letters.shape[1] - size + 1])
+            mixed = words.mix(key)
+            at = np.searchsorted(self.keys, mixed)
+            at[at == len(self.keys)] = 0
+            hit = self.keys[at] == mixed
+            if size == 1:
+                at[~hit] = len(self.keys)
+                hit[:] = True
+            word, start = np.nonzero(hit & (np.arange(size, letters.shape[1] + 1) <= length[:, None]))
+            found.append((start + size, word, np.full(len(word), size), at[word, start]))
+        found = [np.concatenate(x) for x in zip(*found, strict=True)]
+        order = np.argsort(found[0] * len(letters) + found[1], kind="stable")
+        return tuple(x[order] for x in found)
+
+    def _forward(self, ordered: list[bytes]) -> np.ndarray:
+        """The same for words that are ordered from the longest on, none of them empty."""
+        length = np.array([len(w) for w in ordered])
+        letters = np.frombuffer(b"".join(w.ljust(length[0], b"\0") for w in ordered), np.uint8).reshape(len(ordered), length[0])
+        ends, word, size, piece = self._pieces(letters, length)
+        # Sums up to each of the last places only, as no piece reaches further back. So that they don't vanish in
+        # long words, each byte is weighed up by a constant, and the sums are scaled now and then.
+        boost, ring = 64.0, self.longest + 1
+        sums = np.zeros((ring, len(ordered), len(self.languages)))
+        sums[0] = 1
+        scale = -np.log(boost) * length[:, None] * np.ones(len(self.languages))
+        total = np.zeros_like(scale)
+        weight = boost ** np.arange(ring)
+        # Each word has a piece of one byte at every place, so its pieces there are never none.
+        first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (ends[1:] != ends[:-1])]))
+        part_of, first_of = (np.searchsorted(x, np.arange(1, length[0] + 2)) for x in (ends, ends[first]))
+        for end in range(1, length[0] + 1):
+            low, high = part_of[end - 1 : end + 1]
+            term = sums[(end - size[low:high]) % ring, word[low:high]] * self.chances[piece[low:high]] * weight[size[low:high], None]
+            now = np.add.reduceat(term, first[first_of[end - 1] : first_of[end]] - low)
+            n = len(now)
+            sums[end % ring, :n] = now
+            if end == length[n - 1]:
+                ended = slice(np.searchsorted(-length, -end), n)
+                total[ended] = np.log(now[ended]) + scale[ended]
+            if end % 16 == 0:
+                sums[:, :n] /= now
+                scale[:n] += np.log(now)
+        return total
+
 
 def train(docs: DataFrame, vocabulary: str, sample: int = SAMPLE) -> Model:
     """Count pieces by language in at most ``sample`` documents (doc_id, text, lang) of each language."""
@@ -116,13 +155,14 @@ def train(docs: DataFrame, vocabulary: str, sample: int = SAMPLE) -> Model:
     spelled = [processor.id_to_piece(i).replace(WORD_START, " ").encode() for i in range(processor.vocab_size())]
     usable = [
         i for i, piece in enumerate(spelled)
-        if 0 < len(piece) <= LONGEST_PIECE and not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))
+        if piece and not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))
     ]
-    chances = (counts[usable] + SMOOTHING) / (counts[usable].sum(0) + SMOOTHING * (len(usable) + 256))
-    keys = np.array([list(backward_keys(np.frombuffer(spelled[i], np.uint8)[None]))[-1][0] for i in usable], np.uint64)
+    alike = UNSEEN / (len(usable) + 256)
+    chances = (1 - UNSEEN) * counts[usable] / np.maximum(counts[usable].sum(0), 1) + alike
+    keys = np.array([piece_key(spelled[i]) for i in usable], np.uint64)
     order = np.argsort(keys)
-    rest = SMOOTHING / (counts[usable].sum(0) + SMOOTHING * (len(usable) + 256))
-    return Model(languages, keys[order], np.vstack([chances[order], rest]))
+    longest = max(len(spelled[i]) for i in usable)
+    return Model(languages, keys[order], np.vstack([chances[order], np.full(len(languages), alike)]), longest)
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
