@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, folder), where ``docs`` has the columns of the
 documents table and ``folder`` holds the tables a stage needs besides. All but
-the last return such documents again.
+the last return such documents again, with any further columns as they were.
+
+Null and empty texts pass all filters, and give a window's end mark each. Rows
+that share an id stand or fall together. An empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +22,17 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a classifier, trained on the labels, finds toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, toxicity.score(docs, model).filter(F.col("score") >= toxicity.TOXIC_AT))
+    worded = docs.filter(F.col("text").rlike(r"\S"))
+    return _without(docs, toxicity.score(worded, model).filter(F.col("score") >= toxicity.TOXIC_AT))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut blocks of lines that occurred before, and drop documents of which nothing is left."""
-    cut = line_chunks.without_spans(docs, line_chunks.repeated_chunks(docs))
-    length = {"n_chars": F.when(F.col("n_removed_chunks") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")}
+    removed = max(docs.columns, key=len) + "_cut"
+    cut = line_chunks.without_spans(docs, line_chunks.repeated_chunks(docs), removed)
+    length = {"n_chars": F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")}
     cut = cut.withColumns(length if "n_chars" in docs.columns else {})
-    return cut.filter("n_removed_chunks = 0 OR trim(text) <> ''").select(*docs.columns)
+    return cut.filter((F.col(removed) == 0) | (F.trim("text") != "")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -235,7 +235,7 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
 
     ``base_score`` is the log10 probability under single-word frequencies,
     ``score`` that of the class model. A null text is empty and has the end
-    mark only. Repeated ids must not occur.
+    mark only. Every row counts on its own, repeated ids included.
     """
     vocabulary = model.vocabulary
 
@@ -265,16 +265,17 @@ def score(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
             })
 
     schema = "doc_id long, n_tokens long, known long, base double, model double, rare array<long>"
-    seen = tables.store(docs.select("doc_id", "text").mapInArrow(scored, schema), "brown-scores")
+    numbered = docs.select("doc_id", "text").mapInArrow(scored, schema).withColumn("row", F.monotonically_increasing_id())
+    seen = tables.store(numbered, "brown-scores")
     rare = (
-        seen.select("doc_id", F.explode("rare").alias("word"))
+        seen.select("row", F.explode("rare").alias("word"))
         .join(counts.select("word", "n"), "word", "left")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"))
     )
     share = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
     more = F.coalesce("rare_score", F.lit(0.0))
-    return seen.join(rare, "doc_id", "left").select(
+    return seen.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),

@@ -85,23 +85,22 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     return _joined(spans)
 
 
-def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` with the byte spans cut out of ``text``, and how many there were in ``n_removed_chunks``.
+def without_spans(docs: DataFrame, spans: DataFrame, count: str = "n_removed_chunks") -> DataFrame:
+    """``docs`` with the byte spans cut out of ``text``, and how many there were in a new column called ``count``.
 
-    A line break that a cut leaves at the start or end of the text goes too.
-    Texts without spans stay as they are.
+    A span goes with the line break behind it, or at the end of the text with the
+    one before it. All other empty lines stay, and so do texts without spans.
     """
     kept = F.expr(
-        "CAST(concat_ws('', transform(sequence(0, size(_spans)), i -> CAST(substring(CAST(text AS BINARY),"
-        " CAST(coalesce(get(_spans, i - 1).end, 0) AS INT) + 1,"
-        " CAST(coalesce(get(_spans, i).start, octet_length(text)) - coalesce(get(_spans, i - 1).end, 0) AS INT)) AS STRING))) AS STRING)"
+        "concat_ws('', transform(sequence(0, size(_spans)), i -> CAST(substring(CAST(text AS BINARY),"
+        " CAST(coalesce(get(_spans, i - 1).end + 1, 0) AS INT) + 1,"
+        " CAST(greatest(0, coalesce(get(_spans, i).start, octet_length(text)) - coalesce(get(_spans, i - 1).end + 1, 0)) AS INT)) AS STRING)))"
     )
-    tidy = F.regexp_replace(F.regexp_replace(kept, r"\n{2,}", "\n"), r"^\n|\n$", "")
-    return (
-        docs.join(spans.select("doc_id", F.col("spans").alias("_spans")), "doc_id", "left")
-        .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(tidy))
-        .withColumn("n_removed_chunks", F.coalesce(F.size("_spans"), F.lit(0)))
-        .select(*docs.columns, "n_removed_chunks")
+    to_end = F.expr("element_at(_spans, -1).end = octet_length(text)")
+    cut = F.when(to_end, F.regexp_replace(kept, r"\n\z", "")).otherwise(kept)
+    return docs.join(spans.select("doc_id", F.col("spans").alias("_spans")), "doc_id", "left").select(
+        *(F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut).alias("text") if c == "text" else c for c in docs.columns if c != count),
+        F.coalesce(F.size("_spans"), F.lit(0)).alias(count),
     )
 
 
