@@ -148,9 +148,9 @@ def _grouped_windows(strings: DataFrame, window: int) -> DataFrame:
 
     named = strings.select("minimiser", F.xxhash64("content").alias("digest"), F.octet_length("content").alias("size"), "first", "content")
     windows = named.mapInArrow(expand, "minimiser long, digest long, size int, first long, key long, at long")
-    least = windows.groupBy("key").agg(F.min("first").alias("least"))
+    least = windows.groupBy("minimiser", "key").agg(F.min("first").alias("least"))
     return (
-        windows.join(least, "key")
+        windows.join(least, ["minimiser", "key"])
         .groupBy("minimiser", "digest", "size", "first")
         .agg(F.collect_list(F.when(F.col("least") < F.col("first"), F.col("at"))).alias("seen"))
     )
@@ -169,8 +169,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, run: int = RUN, cro
     shared = minimisers.groupBy("minimiser").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("minimiser")
     lists = minimisers.join(shared, "minimiser").groupBy("doc_id").agg(F.collect_set("minimiser").alias("shared"))
     packed = tables.store(_packed(docs.join(lists, "doc_id"), window, run).withColumn("digest", F.xxhash64("content")), "packed-windows")
-    # few enough to send to every task: each has more than ``crowded`` windows
-    common = F.broadcast(packed.groupBy("minimiser").agg(F.sum("windows").alias("n")).filter(F.col("n") > crowded).select("minimiser"))
+    common = packed.groupBy("minimiser").agg(F.sum("windows").alias("n")).filter(F.col("n") > crowded).select("minimiser")
     strings = lambda how: packed.join(common, "minimiser", how).groupBy("minimiser", "content").agg(F.min("doc_id").alias("first"))
     judged = _sorted_windows(strings("left_anti").repartition("minimiser").sortWithinPartitions("minimiser"), window)
     judged = judged.select("minimiser", F.xxhash64("content").alias("digest"), F.octet_length("content").alias("size"), "first", "seen")
