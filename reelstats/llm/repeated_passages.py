@@ -169,7 +169,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, run: int = RUN, cro
     shared = minimisers.groupBy("minimiser").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("minimiser")
     lists = minimisers.join(shared, "minimiser").groupBy("doc_id").agg(F.collect_set("minimiser").alias("shared"))
     packed = tables.store(_packed(docs.join(lists, "doc_id"), window, run).withColumn("digest", F.xxhash64("content")), "packed-windows")
+    # Stored, so that Spark knows whether it is small enough to send to every task.
     common = packed.groupBy("minimiser").agg(F.sum("windows").alias("n")).filter(F.col("n") > crowded).select("minimiser")
+    common = tables.store(common, "crowded-minimisers")
     strings = lambda how: packed.join(common, "minimiser", how).groupBy("minimiser", "content").agg(F.min("doc_id").alias("first"))
     judged = _sorted_windows(strings("left_anti").repartition("minimiser").sortWithinPartitions("minimiser"), window)
     judged = judged.select("minimiser", F.xxhash64("content").alias("digest"), F.octet_length("content").alias("size"), "first", "seen")
