@@ -74,6 +74,6 @@ def user_ratings_clustered(spark: SparkSession, clustered_path: str, user_id: in
     return table.where(F.col("user_id") == F.lit(user_id).cast("long")).select(*RATING_COLUMNS)
 
 
-def files_for(table_bytes: int, target_file_bytes: int = 128 * 1024 * 1024) -> int:
-    """Number of output files so that each holds about ``target_file_bytes``."""
+def files_for(table_bytes: int, target_file_bytes: int = 32 * 1024 * 1024) -> int:
+    """Number of output files so that each holds about ``target_file_bytes``, which one task sorts in memory."""
     return max(1, -(-table_bytes // target_file_bytes))

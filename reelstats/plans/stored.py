@@ -32,7 +32,7 @@ def clustered_ratings_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def cluster_ratings_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings rewritten range-clustered by user into files of about 128 MB (at least 8)."""
+    """Ratings rewritten range-clustered by user into files of about 32 MB (at least 8)."""
     files = max(8, layout.files_for(total_bytes(spark, tables.table_path(data_dir, "ratings"))))
     return layout.cluster_by_user(tables.scan_ratings(spark, data_dir), clustered_ratings_path(spark, data_dir), files)
 

@@ -1,4 +1,4 @@
-"""Neighbours of movies within two blocks of ratings."""
+"""Neighbours of movies within two blocks of ratings, and the size of stored files."""
 
 from itertools import product
 
@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelstats.operators import similarity
+from reelstats.operators import layout, similarity
 
 
 @pytest.mark.parametrize("pairs_per_step", [1, 40, 10**6])
@@ -30,3 +30,7 @@ def test_best_neighbours_are_those_of_all_pairs(pairs_per_step, n_movies):
         want += [(a, b, -s, -n) for s, n, b in sorted(found)[:2]]
     got = similarity.best_neighbours(ratings, ratings, 2, 3, pairs_per_step)
     assert sorted(got.itertuples(index=False, name=None)) == sorted(want)
+
+
+def test_a_task_sorts_a_small_file():
+    assert layout.files_for(3_200_000_000) >= 90
