@@ -103,3 +103,12 @@ def test_number_in_order(spark, tmp_path):
     df = spark.createDataFrame([(n,) for n in numbers], "n long").repartition(7)
     got = number_in_order(df, ["n"], str(tmp_path / "numbers"), "place")
     assert got.where("place <> n").isEmpty() and got.count() == 5000
+
+
+def test_lockstep_keeps_no_chance_meetings(spark, tmp_path):
+    # Users 1 and 2 agree on movie 5 only; users 3 and 4 agree on movies 5 and 6.
+    rows = [(1, 5, 7, 100), (2, 5, 7, 200), (3, 5, 8, 100), (4, 5, 8, 150), (3, 6, 2, 900), (4, 6, 2, 950)]
+    rows += [(user, 9, 4, user * 10**7) for user in (1, 2, 3, 4)]
+    got = manipulation.lockstep_user_pairs(spark.createDataFrame(rows, schemas.RATINGS), str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [(3, 4, 2, 3, 2 / 3)]
+    assert spark.read.parquet(str(tmp_path / "pairs")).select("user_a", "user_b").collect() == [(3, 4)]
