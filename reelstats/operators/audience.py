@@ -99,7 +99,10 @@ def user_return_prediction(ratings: DataFrame, model_dir: str, cutoff: int = TRA
     these hold no users, or only one outcome, everybody gets the smoothed share of returns.
     """
     cutoff_day = cutoff // 86400
-    days = _active_days(ratings)
+    # The ratings are read once; all the questions below are asked of their days.
+    active = os.path.join(model_dir, "days")
+    _active_days(ratings).write.mode("overwrite").parquet(active)
+    days = ratings.sparkSession.read.parquet(active)
     path = os.path.join(model_dir, "examples")
     examples = None
     for back in range(1, 5):

@@ -112,3 +112,9 @@ def test_lockstep_keeps_no_chance_meetings(spark, tmp_path):
     got = manipulation.lockstep_user_pairs(spark.createDataFrame(rows, schemas.RATINGS), str(tmp_path)).collect()
     assert [tuple(r) for r in got] == [(3, 4, 2, 3, 2 / 3)]
     assert spark.read.parquet(str(tmp_path / "pairs")).select("user_a", "user_b").collect() == [(3, 4)]
+
+
+def test_return_prediction_reads_the_ratings_once(spark, tmp_path):
+    rows = [(user, 5, 7, 86400 * day) for user in (1, 2) for day in (19000, 19000, 19500)]
+    audience.user_return_prediction(spark.createDataFrame(rows, schemas.RATINGS), str(tmp_path)).collect()
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 4
