@@ -13,11 +13,16 @@ change while it is read.
 import sqlite3
 import urllib.parse
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FORMAT_NAME = "reelstats_sqlite"
 
+# Larger tables get more splits than asked for, so that tasks stay short.
+ROWS_PER_SPLIT = 2_000_000
+ROWS_PER_BATCH = 10_000
+
 _INT_RANGES = {
     "bigint": (-(2 ** 63), 2 ** 63 - 1),
     "long": (-(2 ** 63), 2 ** 63 - 1),
@@ -25,6 +30,8 @@ _INT_RANGES = {
     "integer": (-(2 ** 31), 2 ** 31 - 1),
 }
 
+_ARROW_INTS = {"bigint": pa.int64(), "int": pa.int32()}
+
 
 def _connect(path: str) -> sqlite3.Connection:
     uri = "file:" + urllib.parse.quote(path) + "?mode=ro"
@@ -66,7 +73,7 @@ class _SqliteReader(DataSourceReader):
             con.close()
         if lo is None:
             return [RowidRange(None, None)]
-        n = max(1, min(self.splits, hi - lo + 1))
+        n = max(1, min(max(self.splits, (hi - lo) // ROWS_PER_SPLIT + 1), hi - lo + 1))
         step = -(-(hi - lo + 1) // n)
         return [RowidRange(lo + i * step, min(hi, lo + (i + 1) * step - 1)) for i in range(n)]
 
@@ -80,14 +87,20 @@ class _SqliteReader(DataSourceReader):
             args = (partition.lo, partition.hi)
         con = _connect(self.path)
         try:
-            for row in con.execute(sql, args):
-                for (name, kind), value in zip(fields, row):
-                    bounds = _INT_RANGES.get(kind)
-                    if value is None or bounds is None:
-                        continue
-                    if type(value) is not int or not bounds[0] <= value <= bounds[1]:
-                        raise TypeError(f"{self.table}.{name} holds {value!r}, not an integer in range for {kind}")
-                yield tuple(row)
+            found = con.execute(sql, args)
+            while rows := found.fetchmany(ROWS_PER_BATCH):
+                columns = list(zip(*rows, strict=True))
+                for (name, kind), values in zip(fields, columns, strict=True):
+                    if kind in _INT_RANGES:
+                        low, high = _INT_RANGES[kind]
+                        for value in values:
+                            if value is not None and not (type(value) is int and low <= value <= high):
+                                raise TypeError(f"{self.table}.{name} holds {value!r}, not an integer in range for {kind}")
+                if all(kind in _ARROW_INTS for _, kind in fields):
+                    # Whole columns of integers spare Spark the conversion of each value.
+                    yield pa.record_batch({name: pa.array(values, _ARROW_INTS[kind]) for (name, kind), values in zip(fields, columns, strict=True)})
+                else:
+                    yield from rows
         finally:
             con.close()
 
@@ -109,7 +122,7 @@ class SqliteTableSource(DataSource):
 def read_sqlite_table(
     spark: SparkSession, path: str, table: str, schema: str, partitions: int = 8
 ) -> DataFrame:
-    """Read ``table`` of the SQLite file at ``path`` into a DataFrame with ``schema``."""
+    """Read ``table`` of the SQLite file at ``path`` into a DataFrame with ``schema``, in at least ``partitions`` splits."""
     spark.dataSource.register(SqliteTableSource)
     return (
         spark.read.format(FORMAT_NAME)

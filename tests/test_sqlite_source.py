@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from reelstats.sources import sqlite
 from reelstats.sources.sqlite import import_ratings_database, read_sqlite_table
 from tests.helpers import rows_of
 
@@ -66,3 +67,12 @@ def test_wrong_types_fail(spark, db, table):
     schema = "user_id bigint, movie_id bigint, rating int, rating_timestamp bigint"
     with pytest.raises(Exception):
         read_sqlite_table(spark, db, table, schema).collect()
+
+
+def test_large_tables_get_more_splits(spark, db, monkeypatch):
+    monkeypatch.setattr(sqlite, "ROWS_PER_SPLIT", 10)
+    df = import_ratings_database(spark, db, partitions=2)
+    reader = sqlite._SqliteReader({"path": db, "table": "ratings", "partitions": "2"}, df.schema)
+    splits = reader.partitions()
+    assert len(splits) == 7
+    assert sum(batch.num_rows for split in splits for batch in reader.read(split)) == len(ROWS)
