@@ -69,6 +69,7 @@ def test_backtest(spark, tmp_path):
         assert got[f"{name}_recall"] == pytest.approx(np.mean(recall))
         assert got[f"{name}_hit_rate"] == pytest.approx(np.mean([x > 0 for x in recall]))
     assert got["n_users"] == len(users)
+    assert [path.name for path in (tmp_path / "lists").glob("pass-*")] == ["pass-0"]
     none = spark.createDataFrame([r for r in rows if r[3] >= CUTOFF], schemas.RATINGS)
     assert tuple(backtest.recommendation_backtest(none, str(tmp_path)).first()) == (0, None, None, None, None)
 
