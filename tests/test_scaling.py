@@ -31,3 +31,10 @@ def test_orphans_are_found_without_sorting_ratings(no_broadcast, stored_tables):
     found = quality.orphan_ratings(*stored_tables)
     assert "SortMergeJoin" not in plan_of(found)
     assert sorted(map(tuple, found.collect())) == sorted(r for r in RATINGS if r[1] not in (1, 2, 3))
+
+
+def test_validation_reads_ratings_once(no_broadcast, stored_tables):
+    tagged = quality.validate_ratings(*stored_tables)
+    assert plan_of(tagged).count("rating_timestamp:bigint") == 1
+    assert {(r["movie_id"], r["reason"]) for r in tagged.collect()} == {(m, None if m in (1, 2, 3) else "unknown_movie") for m in range(10)}
+    assert tagged.count() == len(RATINGS), "a repeated movie repeats no rating"
