@@ -38,3 +38,10 @@ def test_validation_reads_ratings_once(no_broadcast, stored_tables):
     assert plan_of(tagged).count("rating_timestamp:bigint") == 1
     assert {(r["movie_id"], r["reason"]) for r in tagged.collect()} == {(m, None if m in (1, 2, 3) else "unknown_movie") for m in range(10)}
     assert tagged.count() == len(RATINGS), "a repeated movie repeats no rating"
+
+
+def test_scores_are_predicted_without_sorting_ratings(no_broadcast, stored_tables, tmp_path):
+    ratings, _ = stored_tables
+    predicted = models.rating_prediction(ratings, str(tmp_path / "model"), cutoff=105)
+    assert "SortMergeJoin" not in plan_of(predicted)
+    assert predicted.count() == 50
