@@ -4,7 +4,7 @@ A genre string holds genres joined by '|'. Tokens are kept exactly as
 written: no trimming, case folding or de-duplication, and empty pieces are
 the genre ''. Every rating counts once per token of its movie's string.
 
-Aggregates pre-reduce the ratings per movie (sum and count) before the
+Aggregates per genre pre-reduce the ratings per movie (sum and count) before the
 catalogue join and the token explode, so the explode runs once per catalogue
 row instead of once per rating and the hot movie is one row, not millions.
 """
@@ -230,16 +230,31 @@ def genre_year_trend(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+# Ratings whose users and genres one task counts. It keeps a row in memory for each pair of them.
+RATINGS_PER_TASK = 500_000
+
+
 def user_genre_preferences(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per (user, token): occurrences, unrounded mean rating and liked share."""
-    rated = ratings.where(F.col("user_id").isNotNull())
+    """Per (user, token): occurrences, unrounded mean rating and liked share.
+
+    Few users rate a movie twice, so ratings are not added up per movie first.
+    Pairs of users and genres are nearly as many as ratings. They are spread over
+    tasks before they are counted, in parts whose size does not grow with the table.
+    """
+    tasks = max(ratings.sparkSession.sparkContext.defaultParallelism, ratings.count() // RATINGS_PER_TASK + 1)
+    occurrences = (
+        _rated(ratings)
+        .where(F.col("user_id").isNotNull())
+        .join(_genre_rows(movies).hint("shuffle_hash"), "movie_id")
+        .select("user_id", F.explode(genre_tokens(F.col("genre"))).alias("genre"), "rating")
+    )
     return (
-        _token_sums(movies, rated, ("user_id",))
+        occurrences.repartition(tasks, "user_id", "genre")
         .groupBy("user_id", "genre")
         .agg(
-            F.sum("n").alias("n_ratings"),
-            (F.sum("s") / F.sum("n")).alias("avg_rating"),
-            F.try_divide(F.sum("liked_s"), F.sum("liked_n")).cast("double").alias("liked_share"),
+            F.count(F.lit(1)).alias("n_ratings"),
+            F.avg("rating").alias("avg_rating"),
+            F.avg(liked(F.col("rating"))).alias("liked_share"),
         )
     )
 

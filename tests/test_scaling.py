@@ -45,3 +45,11 @@ def test_scores_are_predicted_without_sorting_ratings(no_broadcast, stored_table
     predicted = models.rating_prediction(ratings, str(tmp_path / "model"), cutoff=105)
     assert "SortMergeJoin" not in plan_of(predicted)
     assert predicted.count() == 50
+
+
+def test_genre_preferences_are_counted_in_parts_of_bounded_size(stored_tables, monkeypatch):
+    ratings, movies = stored_tables
+    monkeypatch.setattr(genres, "RATINGS_PER_TASK", 5)
+    counted = genres.user_genre_preferences(movies, ratings)
+    assert counted.rdd.getNumPartitions() == len(RATINGS) // 5 + 1
+    assert {(r["user_id"], r["genre"], r["n_ratings"]) for r in counted.collect()} == {(u, g, 4) for u in range(10) for g in ("War", "Drama")}
