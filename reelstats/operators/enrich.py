@@ -34,7 +34,10 @@ def parse_wall_clock(text: Column, fmt: str = TIME_TEXT_FORMAT, pattern: str | N
 
 def wall_clock_to_unix(ntz: Column, zone: str = "UTC") -> Column:
     """Unix seconds of a wall-clock TIMESTAMP_NTZ read in ``zone``."""
-    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), ntz)
+    return _unix_seconds(F.convert_timezone(F.lit(zone), F.lit("UTC"), ntz))
+
+
+def _unix_seconds(utc: Column) -> Column:
     # By fields, since a difference of timestamps would follow the session zone.
     days = F.unix_date(utc.cast("date")).cast("long")
     return days * 86400 + F.hour(utc) * 3600 + F.minute(utc) * 60 + F.second(utc)
@@ -53,12 +56,13 @@ def with_unix_time(
     Text that does not fit the format or names no real time fails the job.
     """
     text = F.col(text_col)
-    parsed = parse_wall_clock(text, fmt, pattern)
-    checked = F.when(
-        text.isNotNull() & parsed.isNull(),
+    utc = F.when(
+        text.isNotNull() & F.col("_wall").isNull(),
         F.raise_error(F.concat(F.lit("unparsable time text: "), text)),
-    ).otherwise(wall_clock_to_unix(parsed, zone))
-    return df.withColumn(out_col, checked.cast("long"))
+    ).otherwise(F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("_wall")))
+    # Columns of their own, since each is read several times and would be worked out as often.
+    steps = df.withColumn("_wall", parse_wall_clock(text, fmt, pattern)).withColumn("_utc", utc)
+    return steps.withColumn(out_col, _unix_seconds(F.col("_utc")).cast("long")).drop("_wall", "_utc")
 
 
 def period_bounds(spark, start: str, end: str, zone: str = "UTC", fmt: str = "yyyy-MM-dd HH:mm:ss") -> tuple:

@@ -53,3 +53,10 @@ def test_genre_preferences_are_counted_in_parts_of_bounded_size(stored_tables, m
     counted = genres.user_genre_preferences(movies, ratings)
     assert counted.rdd.getNumPartitions() == len(RATINGS) // 5 + 1
     assert {(r["user_id"], r["genre"], r["n_ratings"]) for r in counted.collect()} == {(u, g, 4) for u in range(10) for g in ("War", "Drama")}
+
+
+def test_time_text_is_parsed_once(spark):
+    rows = spark.range(3).selectExpr("concat('2020:1:5:3:4:', id) AS time_text")
+    read = enrich.with_unix_time(rows)
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("XXX") == 1
+    assert [r["unix_time"] for r in read.orderBy("time_text").collect()] == [1578193440, 1578193441, 1578193442]
