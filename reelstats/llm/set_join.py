@@ -84,7 +84,7 @@ def fewest_shared(size: int) -> int:
     return 1 + size * SHARED_PERCENT // 100
 
 
-def enough_overlap(percent: int, n: str, least: str, most: str) -> str:
+def enough_overlap(percent: int, n: str, least: str, most: str, overlap: str = "overlap") -> str:
     """SQL condition that ``overlap`` allows a set of n tokens to be similar to one of ``least`` to ``most`` tokens.
 
     Similar sets with x and y tokens share p / (1 + p) (x + y) of them, so few
@@ -94,8 +94,8 @@ def enough_overlap(percent: int, n: str, least: str, most: str) -> str:
     p = percent / 100
     both, front = p / (1 + p), p - SHARED_PERCENT / percent
     return (
-        f"100 * overlap > {SHARED_PERCENT} * {n} AND "
-        f"overlap + 1.1D > least({both}D * ({n} + {least}) - {front}D * {n}, {both}D * ({n} + {most}) - {front}D * {most})"
+        f"100 * ({overlap}) > {SHARED_PERCENT} * {n} AND "
+        f"{overlap} + 1.1D > least({both}D * ({n} + {least}) - {front}D * {n}, {both}D * ({n} + {most}) - {front}D * {most})"
     )
 
 
@@ -159,6 +159,27 @@ def _similar(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: in
     )
 
 
+def meetings(placed: DataFrame, percent: int) -> DataFrame:
+    """Documents and groups of other components that have one of the first tokens they must share: a row for each such token.
+
+    ``placed`` has the first tokens of the documents, ``rest`` (how many there are
+    from this one on), and the documents' sizes and groups. The second token
+    that two sets share is followed by all their others but one. So tokens with too
+    few behind them for that are not looked up, which are the frequent ones of a set
+    that differs from all others in many tokens.
+    """
+    matrix = placed.groupBy("token", "component", "part").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("docs").alias("docs"), F.max("rest").alias("most_rest")
+    )
+    # of two components, the documents of the smaller one look for groups of the other
+    return (
+        placed.select("doc_id", "token", "rest", "n", F.col("component").alias("own"), F.col("docs").alias("own_docs")).join(matrix, "token")
+        .filter(f"struct(own_docs, own) < struct(docs, component) AND 100 * n >= {percent} * least AND 100 * most >= {percent} * n")
+        .filter(enough_overlap(percent, "n", "least", "most", "least(rest, most_rest) + 1"))
+        .select("doc_id", "n", "own", "component", "part", "least", "most")
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Class of every document under links of at least ``percent`` Jaccard similarity: doc_id, n_shingles, component_id.
 
@@ -180,7 +201,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     groups = connected_components(links)
 
     # tokens at the front of more than one set
-    by_token = sketches.select("doc_id", F.explode("first").alias("token")).repartition("token")
+    by_token = sketches.select("doc_id", F.size("first").alias("listed"), F.posexplode("first").alias("place", "token"))
+    by_token = by_token.select("doc_id", "token", (F.col("listed") - F.col("place")).alias("rest")).repartition("token")
     shared = by_token.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("token")
     postings = tables.store(one_each(by_token.join(shared, "token")), "postings")
 
@@ -192,13 +214,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = tables.store(members.join(sizes, "component").withColumn("part", part), "members")
     group = ["component", "part"]
     placed = postings.join(members, "doc_id")
-    matrix = placed.groupBy("token", *group).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("docs").alias("docs"))
-    # of two components, the documents of the smaller one look for groups of the other
+    # two shared tokens, or one if that is enough for the size, make a candidate
+    met = tables.store(
+        meetings(placed, percent).groupBy("doc_id", "n", "own", *group).agg(F.count("*").alias("met"), F.min("least").alias("least"), F.max("most").alias("most"))
+        .filter(f"met > 1 OR {SHARED_PERCENT} * n < 100").drop("met"),
+        "candidate-groups",
+    )
+    held = placed.join(met.select(*group).distinct(), group, "left_semi").groupBy(*group).agg(F.collect_set("token").alias("held"))
     qualified = tables.store(
-        placed.select("doc_id", "token", "n", F.col("component").alias("own"), F.col("docs").alias("own_docs")).join(matrix, "token")
-        .filter(f"struct(own_docs, own) < struct(docs, component) AND 100 * n >= {percent} * least AND 100 * most >= {percent} * n")
-        .groupBy("doc_id", "n", "own", *group).agg(F.count("*").alias("overlap"), F.min("least").alias("least"), F.max("most").alias("most"))
-        .filter(enough_overlap(percent, "n", "least", "most")).drop("least", "most"),
+        met.join(sketches.select("doc_id", "first"), "doc_id").join(held, group)
+        .withColumn("overlap", F.size(F.array_intersect("first", "held")))
+        .filter(enough_overlap(percent, "n", "least", "most")).select("doc_id", "n", "own", *group, "overlap"),
         "qualified-groups",
     )
 
