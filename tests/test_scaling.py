@@ -47,6 +47,12 @@ def test_scores_are_predicted_without_sorting_ratings(no_broadcast, stored_table
     assert predicted.count() == 50
 
 
+def test_classifier_joins_ratings_without_sorting_them(no_broadcast, stored_tables, tmp_path):
+    ratings, _ = stored_tables
+    scored = models.liked_classifier(ratings, str(tmp_path / "liked"))
+    assert "ShuffledHashJoin" in plan_of(scored) and "Sort " not in plan_of(scored)
+
+
 def test_genre_preferences_are_counted_in_parts_of_bounded_size(stored_tables, monkeypatch):
     ratings, movies = stored_tables
     monkeypatch.setattr(genres, "RATINGS_PER_TASK", 5)
